@@ -85,3 +85,4 @@ FROM current_bays
 INGEST_BAY_RULES_SQL = _RULES_SQL
 
 INGEST_HOLIDAYS_SQL = "SELECT DISTINCT holiday FROM holiday_dates WHERE holiday IS NOT NULL"
+

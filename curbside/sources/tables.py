@@ -93,6 +93,10 @@ SESSION_CSV_SCHEMA = T.StructType([
     T.StructField("vehicle_present", T.IntegerType()),
 ])
 
+# The stored sensor table: the 19 feed columns plus the delivery time.
+STAY_SCHEMA = T.StructType(
+    SESSION_CSV_SCHEMA.fields + [T.StructField("received_at", T.TimestampType())])
+
 SHAPE_CSV_SCHEMA = T.StructType([
     T.StructField("the_geom", T.StringType()),
     T.StructField("marker_id", T.StringType()),
