@@ -5,7 +5,7 @@ turns them into one row per used slot. ``resolve_rules`` then gives each stay
 the lowest slot of its bay that matches the stay's weekday, time of day and
 holiday status. It joins each stay to one row per bay that carries that bay's
 slots as a short sorted array, so the join never multiplies stays, and picks
-the first match with array functions that run inside generated code.
+the first match with array functions that run inside the JVM.
 """
 
 from __future__ import annotations
@@ -114,9 +114,12 @@ def resolve_rules(stays: DataFrame, rules: DataFrame, holidays: DataFrame) -> Da
     (NULL without a match).
     """
     cal = with_calendar(stays, holidays)
-    joined = cal.join(rule_sets(rules), "bay_id", "left")
-    arrive = seconds_of_day(F.col("arrival_time"))
-    depart = seconds_of_day(F.col("departure_time"))
+    # Clock seconds are computed once per stay, outside the per-rule lambda.
+    joined = (cal.join(rule_sets(rules), "bay_id", "left")
+              .withColumn("_t_arrive", seconds_of_day(F.col("arrival_time")))
+              .withColumn("_t_depart", seconds_of_day(F.col("departure_time"))))
+    arrive = F.col("_t_arrive")
+    depart = F.col("_t_depart")
 
     def matches(r):
         end = F.when(r["end_s"] == 0, F.lit(END_OF_DAY)).otherwise(r["end_s"])
