@@ -143,7 +143,9 @@ def read_holidays_csv(spark: SparkSession, path: str) -> DataFrame:
 def write_sessions_csv(df: DataFrame, path: str) -> None:
     """Write stays in the raw feed layout (used to exchange data with the feed)."""
     (df.select(*STAY_COLUMNS).write.mode("overwrite")
-       .option("header", True).option("timestampFormat", SESSION_TIME_FORMAT).csv(path))
+       .option("header", True).option("timestampFormat", SESSION_TIME_FORMAT)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .csv(path))
 
 
 # ---------------------------------------------------------------- derived tables
@@ -158,7 +160,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a result as a CSV folder with a header line, replacing earlier output."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    (df.write.mode("overwrite").option("header", True)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .csv(path))
 
 
 def write_embeddings(vectors: DataFrame, path: str) -> None:
