@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.clock import (END_OF_DAY, clock_seconds, day_in_range,
                                       seconds_of_day, week_day)
+from curbside.functions.skew import join_spreading_hot_keys
 from curbside.sources.tables import RULE_SLOTS
 
 SLOT_COLUMNS = ["slot", "from_day", "to_day", "start_s", "end_s", "duration",
@@ -102,7 +103,8 @@ def valid_sessions(stays: DataFrame, start, end) -> DataFrame:
         & (F.col("arrival_time") <= F.col("departure_time")))
 
 
-def resolve_rules(stays: DataFrame, rules: DataFrame, holidays: DataFrame) -> DataFrame:
+def resolve_rules(stays: DataFrame, rules: DataFrame, holidays: DataFrame,
+                  rows_per_task: int = 2_000_000) -> DataFrame:
     """Attach the lowest matching slot of the stay's bay, and no_br_record.
 
     A slot matches when the arrival weekday lies in from_day..to_day (wrapping),
@@ -111,11 +113,12 @@ def resolve_rules(stays: DataFrame, rules: DataFrame, holidays: DataFrame) -> Da
     arrival date is not a holiday or the slot applies on holidays. Lower slots
     win, then the smaller device. The output keeps every stay column and adds
     is_holiday, week_day, no_br_record, slot and the rule fields as stored
-    (NULL without a match).
+    (NULL without a match). A bay with more than ``rows_per_task`` stays is
+    spread over several join tasks.
     """
     cal = with_calendar(stays, holidays)
     # Clock seconds are computed once per stay, outside the per-rule lambda.
-    joined = (cal.join(rule_sets(rules), "bay_id", "left")
+    joined = (join_spreading_hot_keys(cal, rule_sets(rules), "bay_id", "left", rows_per_task)
               .withColumn("_t_arrive", seconds_of_day(F.col("arrival_time")))
               .withColumn("_t_depart", seconds_of_day(F.col("departure_time"))))
     arrive = F.col("_t_arrive")
