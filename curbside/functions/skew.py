@@ -13,8 +13,9 @@ aggregations often is not. This join splits hot keys itself:
    its values, and each dimension row of a hot key is repeated once per salt;
 4. the join runs on (key, salt), so a hot key's rows spread over fan-out tasks.
 
-Cold keys keep salt 0 and are joined as before; when the dimension is small
-the planner still broadcasts it and no fact row moves.
+Cold keys keep salt 0 and are joined as before. ``join_dimension`` first
+counts the dimension: under a row bound it is broadcast (no fact row moves,
+so skew cannot matter); above it the join spreads hot keys as described.
 """
 
 from __future__ import annotations
@@ -23,24 +24,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(fact: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+def _keys(key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def hot_keys(fact: DataFrame, key, rows_per_task: int) -> DataFrame:
     """Keys with more than ``rows_per_task`` fact rows, and how many ways to split each."""
-    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    keys = _keys(key)
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    counts = fact.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     return (counts.where(F.col("_rows") > rows_per_task)
-            .select(key, F.ceil(F.col("_rows") / F.lit(rows_per_task)).cast("int").alias("_fanout")))
+            .select(*keys, F.ceil(F.col("_rows") / F.lit(rows_per_task)).cast("int").alias("_fanout")))
 
 
-def join_spreading_hot_keys(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
+def join_spreading_hot_keys(fact: DataFrame, dim: DataFrame, key, how: str = "left",
                             rows_per_task: int = 2_000_000) -> DataFrame:
-    """``fact.join(dim, key, how)`` for a dimension with at most one row per key."""
-    hot = F.broadcast(hot_keys(fact, key, rows_per_task))
+    """``fact.join(dim, key, how)`` for a dimension with at most one row per key.
+
+    ``key`` is a column name or a list of them.
+    """
+    keys = _keys(key)
+    hot = F.broadcast(hot_keys(fact, keys, rows_per_task))
     salt_of_row = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.col("_fanout"))
-    salted_fact = (fact.join(hot, key, "left")
+    salted_fact = (fact.join(hot, keys, "left")
                    .withColumn("_salt", F.when(F.col("_fanout").isNull(), F.lit(0))
                                .otherwise(salt_of_row).cast("int"))
                    .drop("_fanout"))
-    salted_dim = (dim.join(hot, key, "left")
+    salted_dim = (dim.join(hot, keys, "left")
                   .withColumn("_salt", F.explode(F.sequence(
                       F.lit(0), F.coalesce(F.col("_fanout"), F.lit(1)) - 1)))
                   .drop("_fanout"))
-    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
+    return salted_fact.join(salted_dim, [*keys, "_salt"], how).drop("_salt")
+
+
+# Dimensions up to this many rows are broadcast; one row per bay or node is
+# at most a few hundred bytes, so this bound keeps a broadcast near 100 MB.
+MAX_BROADCAST_ROWS = 250_000
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, key, how: str = "left",
+                   rows_per_task: int = 2_000_000,
+                   max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join a fact table to a one-row-per-key dimension, choosing the plan by its size.
+
+    Counts the dimension (one small job): a dimension of at most
+    ``max_broadcast_rows`` rows is broadcast; a larger one is joined with
+    hot keys spread over several tasks.
+    """
+    keys = _keys(key)
+    if dim.count() <= max_broadcast_rows:
+        return fact.join(F.broadcast(dim), keys, how)
+    return join_spreading_hot_keys(fact, dim, keys, how, rows_per_task)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.clock import seconds_of_day
 from curbside.functions.random_draw import uniform
-from curbside.functions.skew import join_spreading_hot_keys
+from curbside.functions.skew import join_dimension
 from curbside.functions.text_flags import (EXEMPTION_FLAGS, RULE_TYPE_FLAGS,
                                            exemption_flag_columns, rule_type_flag_columns)
 from curbside.operators.rules import resolve_rules
@@ -128,8 +128,8 @@ def bernoulli_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42,
 def attach_embeddings(df: DataFrame, bay_vectors: DataFrame,
                       rows_per_task: int = 2_000_000) -> DataFrame:
     """Add the bay's vector as ``emb`` (NULL when the bay has none); hot bays are spread."""
-    return join_spreading_hot_keys(df, bay_vectors.select("bay_id", "emb"), "bay_id", "left",
-                                   rows_per_task)
+    return join_dimension(df, bay_vectors.select("bay_id", "emb"), "bay_id", "left",
+                          rows_per_task)
 
 
 def training_sample(features: DataFrame, bay_vectors: DataFrame, split: str = "train",

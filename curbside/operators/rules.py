@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.clock import (END_OF_DAY, clock_seconds, day_in_range,
                                       seconds_of_day, week_day)
-from curbside.functions.skew import join_spreading_hot_keys
+from curbside.functions.skew import join_dimension
 from curbside.sources.tables import RULE_SLOTS
 
 SLOT_COLUMNS = ["slot", "from_day", "to_day", "start_s", "end_s", "duration",
@@ -118,7 +118,7 @@ def resolve_rules(stays: DataFrame, rules: DataFrame, holidays: DataFrame,
     """
     cal = with_calendar(stays, holidays)
     # Clock seconds are computed once per stay, outside the per-rule lambda.
-    joined = (join_spreading_hot_keys(cal, rule_sets(rules), "bay_id", "left", rows_per_task)
+    joined = (join_dimension(cal, rule_sets(rules), "bay_id", "left", rows_per_task)
               .withColumn("_t_arrive", seconds_of_day(F.col("arrival_time")))
               .withColumn("_t_depart", seconds_of_day(F.col("departure_time"))))
     arrive = F.col("_t_arrive")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from curbside.functions.skew import join_dimension, join_spreading_hot_keys
 from curbside.operators import rules as rule_ops
 from curbside.plans import dashboard, quality, rules, similarity, training
 
@@ -49,6 +50,7 @@ def test_rule_resolution_does_not_shuffle_stays_when_rules_are_small(spark, sf_t
 
 def test_hot_bay_is_split_and_results_stay_exact(spark):
     # Made-up stays: bay 0 holds a third of all rows; every bay has one all-week rule.
+    # The rule sets are joined as a large dimension would be: hot bays spread.
     n, bays = 60000, 500
     stays = (spark.range(n)
              .select(F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % bays)
@@ -67,7 +69,6 @@ def test_hot_bay_is_split_and_results_stay_exact(spark):
     rules_df = spark.createDataFrame([tuple([b, 1] + [record[c] for c in cols[2:]])
                                       for b in range(bays)],
                                      ", ".join(f"{c} {_type(c)}" for c in cols))
-    holidays = spark.createDataFrame([], "holiday date")
     conf = {"spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -75,7 +76,8 @@ def test_hot_bay_is_split_and_results_stay_exact(spark):
     try:
         for k, v in conf.items():
             spark.conf.set(k, v)
-        out = rule_ops.resolve_rules(stays, rules_df, holidays, rows_per_task=2000)
+        out = join_spreading_hot_keys(stays, rule_ops.rule_sets(rules_df), "bay_id", "left", 2000)
+        out = out.withColumn("slot", F.get(F.col("rules"), 0)["slot"])
         per_task = (out.groupBy(F.spark_partition_id().alias("p"))
                     .agg(F.count(F.lit(1)).alias("rows"),
                          F.count_if(F.col("slot") == 1).alias("matched")).collect())
@@ -95,3 +97,13 @@ def _type(col: str) -> str:
                                 "to_day"):
         return "int"
     return "string"
+
+
+def test_dimension_join_broadcasts_only_below_the_bound(spark):
+    fact = spark.range(1000).select((F.col("id") % 10).alias("k"))
+    dim = spark.range(10).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    small = join_dimension(fact, dim, "k", "left", max_broadcast_rows=100)
+    large = join_dimension(fact, dim, "k", "left", rows_per_task=50, max_broadcast_rows=5)
+    assert "BroadcastHashJoin" in _plan(small)
+    assert "_salt" in large._jdf.queryExecution().analyzed().toString()
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.select("k", "v").collect()))
