@@ -141,3 +141,26 @@ def resolve_rules(stays: DataFrame, rules: DataFrame, holidays: DataFrame,
             .select(*[c for c in cal.columns], "no_br_record",
                     F.col("_win.slot").alias("slot"),
                     *[F.col(f"_win.{c}").alias(c) for c in RULE_FIELDS]))
+
+
+def overstays(resolved: DataFrame) -> DataFrame:
+    """Minutes each stay ran past its applied rule's allowed duration.
+
+    Only stays with a winning rule that states a duration count; stay_minutes
+    are whole minutes from arrival to departure, and overstay_minutes is the
+    part beyond the allowed minutes (0 when within them).
+    """
+    minutes = F.floor((F.unix_seconds("departure_time") - F.unix_seconds("arrival_time")) / 60)
+    return (resolved.where(F.col("duration").isNotNull())
+            .withColumn("stay_minutes", minutes.cast("long"))
+            .withColumn("overstay_minutes",
+                        F.greatest(F.col("stay_minutes") - F.col("duration"), F.lit(0)).cast("long")))
+
+
+def compliance_by_street(resolved: DataFrame) -> DataFrame:
+    """Labelled stays, violations and violation rate per street and applied rule type."""
+    return (resolved.groupBy("street_id", F.lower("type_desc").alias("rule_type"))
+            .agg(F.count("in_violation").alias("labelled"),
+                 F.count_if(F.col("in_violation") == 1).alias("violations"))
+            .withColumn("violation_rate",
+                        F.try_divide(F.col("violations").cast("double"), F.col("labelled"))))

@@ -133,3 +133,12 @@ def group_centres(points: DataFrame, by: str) -> DataFrame:
             .agg(F.count_if(located).alias("bays"),
                  F.avg(F.when(located, F.col("latitude"))).alias("latitude"),
                  F.avg(F.when(located, F.col("longitude"))).alias("longitude")))
+
+
+def hourly_profile(stays: DataFrame, start, end, flag: str = "vehicle_present") -> DataFrame:
+    """Per bay and hour of day (0-23) of arrival: flagged stays arriving in [start, end] by date."""
+    day = F.to_date("arrival_time")
+    return (stays.where((F.col(flag) == 1) & F.col("bay_id").isNotNull()
+                        & day.between(as_date(start), as_date(end)))
+            .groupBy("bay_id", F.hour("arrival_time").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("stays")))

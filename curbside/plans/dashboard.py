@@ -60,6 +60,12 @@ def daily_bay_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage.daily_bay_usage(tables.read_stays(spark, tables_dir))
 
 
+def bay_hourly_profile(spark: SparkSession, tables_dir: str, start: str = JANUARY[0],
+                       end: str = JANUARY[1]) -> DataFrame:
+    """Occupied stays per bay and arrival hour of day in January 2020: each bay's daily rhythm."""
+    return usage.hourly_profile(tables.read_stays(spark, tables_dir), start, end)
+
+
 def bay_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centroid of every outline row, as latitude and longitude."""
     shapes = tables.read_shapes(spark, tables_dir).select("bay_id", "last_edit", "the_geom")
@@ -210,3 +216,11 @@ HEATMAP_EXPORT_SQL = _HEATMAP_SQL.format(
     extra="AND c.latitude IS NOT NULL AND c.longitude IS NOT NULL")
 USAGE_HEATMAP_WITH_UNLOCATED_SQL = _HEATMAP_SQL.format(
     cte=CENTROID_CTE, join="LEFT", start=APRIL_INSTANTS[0], end=APRIL_INSTANTS[1], extra="")
+
+BAY_HOURLY_PROFILE_SQL = f"""
+SELECT bay_id, CAST(hour(arrival_time) AS INTEGER) AS hour, COUNT(*) AS stays
+FROM parking_stays
+WHERE vehicle_present = 1 AND bay_id IS NOT NULL
+  AND CAST(arrival_time AS DATE) BETWEEN DATE '{JANUARY[0]}' AND DATE '{JANUARY[1]}'
+GROUP BY 1, 2
+"""

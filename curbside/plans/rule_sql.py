@@ -171,3 +171,23 @@ SELECT s.split, COALESCE(c.rows, 0) AS rows, COALESCE(c.violations, 0) AS violat
             ELSE CAST(c.violations AS DOUBLE) / c.rows END AS violation_rate
 FROM splits s LEFT JOIN counted c ON s.split = c.split
 """
+
+OVERSTAY_MINUTES_SQL = f"""
+WITH {RESOLVED_CTE},
+m AS (SELECT *, CAST(floor((epoch(departure_time) - epoch(arrival_time)) / 60) AS BIGINT)
+                  AS stay_minutes
+      FROM resolved WHERE duration IS NOT NULL)
+SELECT bay_id, arrival_time, departure_time, slot, type_desc, duration AS allowed_minutes,
+       stay_minutes, CAST(greatest(stay_minutes - duration, 0) AS BIGINT) AS overstay_minutes
+FROM m
+"""
+
+RULE_COMPLIANCE_BY_STREET_SQL = f"""
+WITH {RESOLVED_CTE}
+SELECT street_id, lower(type_desc) AS rule_type, COUNT(in_violation) AS labelled,
+       COUNT(*) FILTER (WHERE in_violation = 1) AS violations,
+       CASE WHEN COUNT(in_violation) = 0 THEN NULL
+            ELSE CAST(COUNT(*) FILTER (WHERE in_violation = 1) AS DOUBLE) / COUNT(in_violation)
+       END AS violation_rate
+FROM resolved GROUP BY 1, 2
+"""

@@ -121,3 +121,22 @@ def split_label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
                          ["rows", "violations", "occupied"])
     return out.withColumn("violation_rate",
                           F.try_divide(F.col("violations").cast("double"), F.col("rows")))
+
+
+def overstay_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes each stay ran past the allowed duration of the rule that applied to it."""
+    return rules.overstays(resolved_stays(spark, tables_dir)).select(
+        "bay_id", "arrival_time", "departure_time", "slot", "type_desc",
+        F.col("duration").alias("allowed_minutes"), "stay_minutes", "overstay_minutes")
+
+
+def rule_compliance_by_street(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violation rate per street and applied rule type, for routing enforcement patrols."""
+    stays = (tables.read_stays(spark, tables_dir)
+             .select("bay_id", "device_id", "street_id", "arrival_time", "departure_time",
+                     "in_violation", "vehicle_present")
+             .where(F.col("arrival_time").isNotNull() & F.col("departure_time").isNotNull()))
+    resolved = rules.resolve_rules(stays, tables.read_rules(spark, tables_dir),
+                                   tables.read_holiday_table(spark, tables_dir))
+    return rules.compliance_by_street(resolved).select(
+        "street_id", "rule_type", "labelled", "violations", "violation_rate")

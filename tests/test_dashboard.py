@@ -22,6 +22,7 @@ CASES = [
     ("group_centres", d.GROUP_CENTRES_SQL, False),
     ("usage_heatmap_with_unlocated", d.USAGE_HEATMAP_WITH_UNLOCATED_SQL, False),
     ("heatmap_export", d.HEATMAP_EXPORT_SQL, False),
+    ("bay_hourly_profile", d.BAY_HOURLY_PROFILE_SQL, False),
 ]
 
 

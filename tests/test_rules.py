@@ -21,6 +21,8 @@ CASES = [
     ("violation_rate_by_rule_type", sql.VIOLATION_RATE_BY_RULE_TYPE_SQL),
     ("build_feature_tables", sql.BUILD_FEATURE_TABLES_SQL),
     ("split_label_balance", sql.SPLIT_LABEL_BALANCE_SQL),
+    ("overstay_minutes", sql.OVERSTAY_MINUTES_SQL),
+    ("rule_compliance_by_street", sql.RULE_COMPLIANCE_BY_STREET_SQL),
 ]
 
 
