@@ -9,9 +9,10 @@
   row. Work is all-pairs by definition, but no pair is ever materialised as
   a row and no task holds more than two blocks.
 * ``approx_nearest_bays``: random-hyperplane LSH. Bays sharing a band
-  signature become candidates; buckets larger than a bound are split further
-  so no task ever pairs an unbounded group, and exact cosine is recomputed
-  for each candidate pair.
+  signature share a bucket; buckets larger than a bound are split further,
+  and inside a bucket each bay is paired only with its next few members
+  along a random direction, so candidates stay linear in the bays. Exact
+  cosine is recomputed for each candidate pair.
 """
 
 from __future__ import annotations
@@ -112,7 +113,10 @@ def all_bays_nearest(bay_vectors: DataFrame, k: int = 5, threshold: float = 0.6,
 
 def _signatures(tables: int, bits: int, extra_bits: int, dim: int, seed: int):
     """mapInPandas body: LSH band signatures of each vector against fixed hyperplanes."""
-    planes = np.random.default_rng(seed).standard_normal((dim, tables * bits + extra_bits))
+    rng = np.random.default_rng(seed)
+    planes = rng.standard_normal((dim, tables * bits + extra_bits))
+    # One more direction per table orders the members of a bucket.
+    order_planes = rng.standard_normal((dim, tables))
     weights = 1 << np.arange(bits, dtype=np.int64)
     extra_weights = 1 << np.arange(extra_bits, dtype=np.int64)
 
@@ -120,20 +124,24 @@ def _signatures(tables: int, bits: int, extra_bits: int, dim: int, seed: int):
         for pdf in batches:
             if pdf.empty:
                 continue
-            signs = (np.vstack(pdf["emb"].to_numpy()).astype(np.float64) @ planes) >= 0
+            vecs = np.vstack(pdf["emb"].to_numpy()).astype(np.float64)
+            signs = (vecs @ planes) >= 0
             band = signs[:, :tables * bits].reshape(len(pdf), tables, bits) @ weights
             extra = signs[:, tables * bits:] @ extra_weights
+            unit = vecs / np.linalg.norm(vecs, axis=1, keepdims=True)
             yield pd.DataFrame({
                 "bay_id": np.repeat(pdf["bay_id"].to_numpy(), tables),
                 "table": np.tile(np.arange(tables, dtype=np.int32), len(pdf)),
                 "sig": band.reshape(-1).astype(np.int64),
-                "extra": np.repeat(extra.astype(np.int64), tables)})
+                "extra": np.repeat(extra.astype(np.int64), tables),
+                "proj": (unit @ order_planes).reshape(-1)})
     return run
 
 
 SIGNATURE_SCHEMA = T.StructType([
     T.StructField("bay_id", T.LongType()), T.StructField("table", T.IntegerType()),
-    T.StructField("sig", T.LongType()), T.StructField("extra", T.LongType())])
+    T.StructField("sig", T.LongType()), T.StructField("extra", T.LongType()),
+    T.StructField("proj", T.DoubleType())])
 
 
 def _split_large(keyed: DataFrame, bucket: list[str], part: str, split_by, max_bucket: int) -> DataFrame:
@@ -147,15 +155,17 @@ def _split_large(keyed: DataFrame, bucket: list[str], part: str, split_by, max_b
 
 def approx_nearest_bays(bay_vectors: DataFrame, k: int = 5, threshold: float = 0.6,
                         tables: int = 24, bits: int = 8, max_bucket: int = 512,
-                        dim: int = 32, seed: int = 42) -> DataFrame:
+                        window: int = 32, dim: int = 32, seed: int = 42) -> DataFrame:
     """Approximate top k neighbours above the threshold, by random-hyperplane LSH.
 
     Each of ``tables`` hash tables signs the vector against ``bits`` random
-    hyperplanes; bays with equal signatures in any table become candidate
-    pairs. A bucket with more than ``max_bucket`` members is split by 16
-    further hyperplane bits and then, for vectors the planes cannot separate,
-    by id, so the pairs formed in any one bucket stay bounded. Exact cosine
-    is computed for every candidate pair.
+    hyperplanes; bays with equal signatures in a table share a bucket. A
+    bucket with more than ``max_bucket`` members is split by 16 further
+    hyperplane bits and then, for vectors the planes cannot separate, by id.
+    Inside a bucket, members are ordered along one more random direction and
+    each becomes a candidate of its next ``window`` members, so candidates
+    grow as bays x tables x window, never as all pairs of a bucket. Exact
+    cosine is computed for every candidate pair.
     """
     units = _unit_vectors(bay_vectors)
     keyed = units.select("bay_id", "emb").mapInPandas(
@@ -163,11 +173,14 @@ def approx_nearest_bays(bay_vectors: DataFrame, k: int = 5, threshold: float = 0
     keyed = _split_large(keyed, ["table", "sig"], "part", F.col("extra"), max_bucket)
     keyed = _split_large(keyed, ["table", "sig", "part"], "sub", F.xxhash64("bay_id"), max_bucket)
     bucket = ["table", "sig", "part", "sub"]
-    a = keyed.select(*bucket, F.col("bay_id").alias("bay_id_1"))
-    b = keyed.select(*bucket, F.col("bay_id").alias("bay_id_2"))
-    pairs = (a.join(b, bucket)
-             .where(F.col("bay_id_1") != F.col("bay_id_2"))
-             .select("bay_id_1", "bay_id_2").distinct())
+    along = Window.partitionBy(*bucket).orderBy("proj", "bay_id")
+    following = F.array(*[F.lead("bay_id", j).over(along) for j in range(1, window + 1)])
+    forward = (keyed.select(F.col("bay_id").alias("bay_id_1"), following.alias("_next"))
+               .select("bay_id_1", F.explode("_next").alias("bay_id_2"))
+               .where(F.col("bay_id_2").isNotNull() & (F.col("bay_id_1") != F.col("bay_id_2"))))
+    pairs = (forward.unionByName(forward.select(F.col("bay_id_2").alias("bay_id_1"),
+                                                F.col("bay_id_1").alias("bay_id_2")))
+             .distinct())
     v1 = units.select(F.col("bay_id").alias("bay_id_1"), F.col("emb").alias("e1"),
                       F.col("len").alias("n1"))
     v2 = units.select(F.col("bay_id").alias("bay_id_2"), F.col("emb").alias("e2"),

@@ -69,3 +69,16 @@ def test_approx_recall_and_exact_scores(spark, sf_small):
     assert len(pairs) == len(set(pairs))
     assert all(r.similarity > 0.6 for r in approx)
     assert len(set(pairs) & set(exact)) >= 0.9 * len(exact)
+
+
+def test_approx_recall_on_clustered_vectors_with_big_buckets(spark):
+    # Made-up clustered vectors: 2000 bays around 40 centres, so buckets hold many bays.
+    rng = np.random.default_rng(3)
+    centres = rng.standard_normal((40, 32))
+    data = [(i, (centres[i % 40] + 0.5 * rng.standard_normal(32)).tolist()) for i in range(2000)]
+    vecs = _vectors(spark, data)
+    exact = {(r.bay_id_1, r.bay_id_2) for r in ops.all_bays_nearest(vecs, 5, 0.6).collect()}
+    approx = ops.approx_nearest_bays(vecs, 5, 0.6, max_bucket=64, window=8).collect()
+    pairs = {(r.bay_id_1, r.bay_id_2) for r in approx}
+    assert len(pairs) == len(approx)
+    assert len(pairs & exact) >= 0.9 * len(exact)
