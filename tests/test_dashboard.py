@@ -8,7 +8,7 @@ import pytest
 
 from curbside.operators import usage
 from curbside.plans import dashboard as d
-from tests.oracle import assert_same_rows, duck
+from tests.sql_check import assert_same_rows, duck
 
 CASES = [
     ("top_bays_by_total", d.TOP_BAYS_BY_TOTAL_SQL, True),
@@ -101,7 +101,7 @@ def test_top_bays_plan_has_no_python(spark, sf_small):
     assert "Python" not in plan and "TakeOrderedAndProject" in plan
 
 
-def test_centroid_of_contract_example(spark):
+def test_centroid_hand_worked_examples(spark):
     from curbside.functions.geometry import add_centroid
     df = spark.createDataFrame([("POLYGON ((0 0, 4 0, 4 2, 0 2, 0 0))",),
                                 ("POLYGON ((0 0, 4 0, 4 4, 0 4, 0 0), (1 1, 2 1, 2 2, 1 2, 1 1))",),

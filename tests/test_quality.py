@@ -9,7 +9,7 @@ from curbside.plans import quality as q
 from curbside.plans import quality_sql as sql
 from curbside.session import run_dir
 from curbside.sources import tables
-from tests.oracle import assert_same_rows, duck, rows_of_spark
+from tests.sql_check import assert_same_rows, duck, rows_of_spark
 
 CASES = [
     ("stay_quality_report", sql.STAY_QUALITY_REPORT_SQL),

@@ -9,7 +9,7 @@ import pytest
 from curbside.operators import rules as ops
 from curbside.plans import rule_sql as sql
 from curbside.plans import rules as r
-from tests.oracle import assert_same_rows, duck
+from tests.sql_check import assert_same_rows, duck
 
 CASES = [
     ("valid_stays", sql.VALID_STAYS_SQL),

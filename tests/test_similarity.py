@@ -8,7 +8,7 @@ import pytest
 from curbside.operators import similarity as ops
 from curbside.plans import similarity as s
 from curbside.plans import similarity_sql as sql
-from tests.oracle import assert_same_rows, duck
+from tests.sql_check import assert_same_rows, duck
 
 CASES = [
     ("embeddings_of_type", sql.EMBEDDINGS_OF_TYPE_SQL, False),

@@ -11,7 +11,7 @@ from curbside.operators import features as fops
 from curbside.plans import training as t
 from curbside.plans import training_sql as sql
 from curbside.plans.rules import feature_rows
-from tests.oracle import assert_same_rows, duck
+from tests.sql_check import assert_same_rows, duck
 
 CASES = [
     ("impute_and_scale", sql.IMPUTE_AND_SCALE_SQL),
