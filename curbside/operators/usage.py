@@ -142,3 +142,18 @@ def hourly_profile(stays: DataFrame, start, end, flag: str = "vehicle_present")
                         & day.between(as_date(start), as_date(end)))
             .groupBy("bay_id", F.hour("arrival_time").alias("hour"))
             .agg(F.count(F.lit(1)).alias("stays")))
+
+
+def bay_turnover(stays: DataFrame) -> DataFrame:
+    """Per bay and arrival date: occupied stays, their occupied hours, and stays per hour.
+
+    Only occupied stays with both times and departure not before arrival count;
+    a stay's whole length counts on its arrival date. turnover is NULL when the
+    occupied hours are 0.
+    """
+    seconds = F.unix_seconds("departure_time") - F.unix_seconds("arrival_time")
+    occupied = stays.where((F.col("vehicle_present") == 1) & F.col("bay_id").isNotNull()
+                           & (F.col("departure_time") >= F.col("arrival_time")))
+    return (occupied.groupBy("bay_id", F.to_date("arrival_time").alias("day"))
+            .agg(F.count(F.lit(1)).alias("stays"), (F.sum(seconds) / 3600.0).alias("occupied_hours"))
+            .withColumn("turnover", F.try_divide(F.col("stays").cast("double"), F.col("occupied_hours"))))

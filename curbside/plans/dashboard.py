@@ -66,6 +66,11 @@ def bay_hourly_profile(spark: SparkSession, tables_dir: str, start: str = JANUAR
     return usage.hourly_profile(tables.read_stays(spark, tables_dir), start, end)
 
 
+def bay_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occupied stays per occupied hour, per bay and day: how well time limits rotate parkers."""
+    return usage.bay_turnover(tables.read_stays(spark, tables_dir))
+
+
 def bay_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centroid of every outline row, as latitude and longitude."""
     shapes = tables.read_shapes(spark, tables_dir).select("bay_id", "last_edit", "the_geom")
@@ -224,3 +229,15 @@ WHERE vehicle_present = 1 AND bay_id IS NOT NULL
   AND CAST(arrival_time AS DATE) BETWEEN DATE '{JANUARY[0]}' AND DATE '{JANUARY[1]}'
 GROUP BY 1, 2
 """
+
+BAY_TURNOVER_SQL = """
+WITH o AS (
+  SELECT bay_id, CAST(arrival_time AS DATE) AS day,
+         epoch(departure_time) - epoch(arrival_time) AS seconds
+  FROM parking_stays
+  WHERE vehicle_present = 1 AND bay_id IS NOT NULL AND departure_time >= arrival_time
+)
+SELECT bay_id, day, COUNT(*) AS stays, SUM(seconds) / 3600.0 AS occupied_hours,
+       CASE WHEN SUM(seconds) = 0 THEN NULL ELSE COUNT(*) / (SUM(seconds) / 3600.0) END AS turnover
+FROM o GROUP BY 1, 2
+"""

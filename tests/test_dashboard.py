@@ -23,6 +23,7 @@ CASES = [
     ("usage_heatmap_with_unlocated", d.USAGE_HEATMAP_WITH_UNLOCATED_SQL, False),
     ("heatmap_export", d.HEATMAP_EXPORT_SQL, False),
     ("bay_hourly_profile", d.BAY_HOURLY_PROFILE_SQL, False),
+    ("bay_turnover", d.BAY_TURNOVER_SQL, False),
 ]
 
 
