@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from curbside.functions.skew import join_dimension
 from curbside.operators.vectors import cosine, norm
 
 PAIR_SCHEMA = T.StructType([
@@ -148,7 +149,8 @@ def _split_large(keyed: DataFrame, bucket: list[str], part: str, split_by, max_b
     """Add ``part`` so that buckets above ``max_bucket`` members spread over several parts."""
     sizes = keyed.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_members"))
     parts = F.ceil(F.col("_members") / F.lit(max_bucket))
-    return (keyed.join(sizes, bucket)
+    # A big bucket is one join key with many rows: the size-checked join spreads it.
+    return (join_dimension(keyed, sizes, bucket, "inner", max_bucket)
             .withColumn(part, F.when(parts <= 1, F.lit(0)).otherwise(F.pmod(split_by, parts)))
             .drop("_members"))
 
@@ -185,7 +187,7 @@ def approx_nearest_bays(bay_vectors: DataFrame, k: int = 5, threshold: float = 0
                       F.col("len").alias("n1"))
     v2 = units.select(F.col("bay_id").alias("bay_id_2"), F.col("emb").alias("e2"),
                       F.col("len").alias("n2"))
-    scored = (pairs.join(v1, "bay_id_1").join(v2, "bay_id_2")
+    scored = (join_dimension(join_dimension(pairs, v1, "bay_id_1", "inner"), v2, "bay_id_2", "inner")
               .select("bay_id_1", "bay_id_2",
                       cosine(F.col("e1"), F.col("e2"), F.col("n1"), F.col("n2")).alias("similarity")))
     return rank_pairs(scored, k, threshold)
