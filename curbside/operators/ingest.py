@@ -64,3 +64,13 @@ def read_clean_stays(spark: SparkSession, clean_path: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     return spark.read.parquet(quarantine_path)
+
+
+def compact_clean_stays(spark: SparkSession, clean_path: str, out_path: str) -> DataFrame:
+    """Rewrite a clean stays table with many loads as one load at ``out_path``.
+
+    Readers of the compacted copy skip the per-stay combine of many loads; the
+    original folder is left as it is for its owner to retire.
+    """
+    write_load(read_clean_stays(spark, clean_path), out_path, "compacted")
+    return read_clean_stays(spark, out_path)

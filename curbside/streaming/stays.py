@@ -76,6 +76,18 @@ def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
+def compact_versions(spark: SparkSession, path: str, keys: list[str], out_path: str) -> DataFrame:
+    """Write the newest version of every key as a single version at ``out_path``.
+
+    The copy holds one row per key under the highest version seen, so a
+    stream restarted on it keeps adding newer versions above it.
+    """
+    top = spark.read.parquet(path).agg(F.max("version")).first()[0]
+    (read_latest(spark, path, keys).withColumn("version", F.lit(top).cast("long"))
+     .write.mode("overwrite").partitionBy("version").parquet(out_path))
+    return read_latest(spark, out_path, keys)
+
+
 def daily_usage_stream(stream: DataFrame, table_path: str, checkpoint: str,
                        available_now: bool = True,
                        processing_time: str | None = None) -> StreamingQuery:

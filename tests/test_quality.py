@@ -54,3 +54,12 @@ def test_merge_equals_single_ingest_whatever_the_cutoff(spark, sf_tiny, cutoff):
     merged = rows_of_spark(q.merge_late_stays(spark, sf_tiny, cutoff=cutoff))
     whole = rows_of_spark(q.ingest_sensor_stays(spark, sf_tiny))
     assert sorted(map(repr, merged)) == sorted(map(repr, whole))
+
+
+def test_compacted_stays_equal_the_many_load_table(spark, odd_dir):
+    base = run_dir(spark, "test-compact")
+    merged = q.merge_late_stays(spark, odd_dir, out_path=base)
+    compacted = ingest.compact_clean_stays(spark, f"{base}/clean", f"{base}/compacted")
+    assert sorted(map(repr, compacted.collect())) == sorted(map(repr, merged.collect()))
+    assert {r.load for r in spark.read.parquet(f"{base}/compacted").select("load").collect()} \
+        == {"compacted"}
