@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbside.functions.skew import join_dimension
 from curbside.sources.tables import STAY_COLUMNS
 
 DAY_SECONDS = 86400
@@ -101,3 +102,32 @@ def bay_coverage(stays: DataFrame, shapes: DataFrame, rules: DataFrame,
         out = out.join(present, "bay_id", "left").withColumn(
             col, F.coalesce(F.col(col), F.lit(0)))
     return out.select("bay_id", "stays", "has_shape", "has_rules", "has_vector")
+
+
+def sensor_gaps(stays: DataFrame, min_hours: float = 24.0, bucket_seconds: int = 3600) -> DataFrame:
+    """Silent periods longer than ``min_hours`` per bay and sensor.
+
+    A gap runs from the latest departure of all earlier stays of the bay and
+    sensor (by arrival) to the next arrival. Rows need both times with
+    departure not before arrival. To avoid ordering a whole bay in one task,
+    stays are cut into arrival-time buckets: each bucket's carried-in end is
+    the running maximum departure over earlier buckets, a window over one
+    row per bucket; inside a bucket the stays are ordered on their own.
+    """
+    key = ["bay_id", "device_id"]
+    valid = (stays.where(F.col("bay_id").isNotNull() & F.col("device_id").isNotNull()
+                         & F.col("arrival_time").isNotNull()
+                         & (F.col("departure_time") >= F.col("arrival_time")))
+             .select(*key, "arrival_time", "departure_time",
+                     F.floor(F.unix_seconds("arrival_time") / bucket_seconds).alias("_bucket")))
+    buckets = valid.groupBy(*key, "_bucket").agg(F.max("departure_time").alias("_bucket_end"))
+    earlier = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = buckets.select(*key, "_bucket", F.max("_bucket_end").over(earlier).alias("_carry"))
+    rows = join_dimension(valid, carried, [*key, "_bucket"], "inner")
+    before = (Window.partitionBy(*key, "_bucket").orderBy("arrival_time", "departure_time")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    gap_start = F.greatest(F.col("_carry"), F.max("departure_time").over(before))
+    gaps = rows.withColumn("gap_start", gap_start).withColumn(
+        "gap_hours", (F.unix_seconds("arrival_time") - F.unix_seconds("gap_start")) / 3600.0)
+    return (gaps.where(F.col("gap_hours") > min_hours)
+            .select(*key, "gap_start", F.col("arrival_time").alias("gap_end"), "gap_hours"))

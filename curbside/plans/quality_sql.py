@@ -86,3 +86,18 @@ INGEST_BAY_RULES_SQL = _RULES_SQL
 
 INGEST_HOLIDAYS_SQL = "SELECT DISTINCT holiday FROM holiday_dates WHERE holiday IS NOT NULL"
 
+
+SENSOR_GAP_REPORT_SQL = """
+WITH v AS (
+  SELECT bay_id, device_id, arrival_time, departure_time,
+         MAX(departure_time) OVER (
+           PARTITION BY bay_id, device_id ORDER BY arrival_time, departure_time
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS gap_start
+  FROM parking_stays
+  WHERE bay_id IS NOT NULL AND device_id IS NOT NULL AND arrival_time IS NOT NULL
+    AND departure_time >= arrival_time
+)
+SELECT bay_id, device_id, gap_start, arrival_time AS gap_end,
+       (epoch(arrival_time) - epoch(gap_start)) / 3600.0 AS gap_hours
+FROM v WHERE (epoch(arrival_time) - epoch(gap_start)) / 3600.0 > 24
+"""

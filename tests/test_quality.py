@@ -21,6 +21,7 @@ CASES = [
     ("ingest_bay_shapes", sql.INGEST_BAY_SHAPES_SQL),
     ("ingest_bay_rules", sql.INGEST_BAY_RULES_SQL),
     ("ingest_holidays", sql.INGEST_HOLIDAYS_SQL),
+    ("sensor_gap_report", sql.SENSOR_GAP_REPORT_SQL),
 ]
 
 
@@ -63,3 +64,20 @@ def test_compacted_stays_equal_the_many_load_table(spark, odd_dir):
     assert sorted(map(repr, compacted.collect())) == sorted(map(repr, merged.collect()))
     assert {r.load for r in spark.read.parquet(f"{base}/compacted").select("load").collect()} \
         == {"compacted"}
+
+
+def test_gaps_carry_long_stays_across_buckets(spark):
+    import datetime as dt
+    from curbside.operators import quality as ops
+    t = dt.datetime.fromisoformat
+    # made-up stays of one sensor: a three-day stay covers the quiet hours after it
+    rows = [(1, 9, t("2020-01-01 08:00:00"), t("2020-01-04 08:00:00")),
+            (1, 9, t("2020-01-02 09:00:00"), t("2020-01-02 10:00:00")),
+            (1, 9, t("2020-01-06 09:00:00"), t("2020-01-06 10:00:00")),
+            (1, 9, t("2020-01-06 09:00:00"), t("2020-01-06 10:00:00")),
+            (2, 9, t("2020-01-01 08:00:00"), t("2020-01-01 09:00:00"))]
+    df = spark.createDataFrame(rows, "bay_id bigint, device_id bigint, arrival_time timestamp, "
+                                     "departure_time timestamp")
+    got = [(r.bay_id, r.gap_start, r.gap_end, r.gap_hours)
+           for r in ops.sensor_gaps(df, 24.0, bucket_seconds=3600).collect()]
+    assert got == [(1, t("2020-01-04 08:00:00"), t("2020-01-06 09:00:00"), 49.0)]
