@@ -57,9 +57,16 @@ def ingest_load(raw: DataFrame, clean_path: str, quarantine_path: str, load_id:
     write_load(quarantine_rows(raw), quarantine_path, load_id)
 
 
-def read_clean_stays(spark: SparkSession, clean_path: str) -> DataFrame:
-    """The clean stays table: one row per stay over all loads."""
-    return combine_loads(spark.read.parquet(clean_path)).select(*CLEAN_COLUMNS)
+def read_clean_stays(spark: SparkSession, clean_path: str, single_load: bool = False) -> DataFrame:
+    """The clean stays table: one row per stay over all loads.
+
+    ``single_load`` says the folder holds exactly one load, which is already
+    one row per stay, so no combining aggregation is needed.
+    """
+    loads = spark.read.parquet(clean_path)
+    if single_load:
+        return loads.select(*CLEAN_COLUMNS)
+    return combine_loads(loads).select(*CLEAN_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
