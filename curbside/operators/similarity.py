@@ -33,14 +33,19 @@ PAIR_SCHEMA = T.StructType([
     T.StructField("similarity", T.DoubleType())])
 
 
-def cosine_scores(bay_vectors: DataFrame, target: int) -> DataFrame:
-    """Cosine similarity of the target bay's vector against every other bay's vector."""
-    # The target side is one bay's row, so it is broadcast and every other bay
-    # meets it through an equi-join on the target id.
-    t = F.broadcast(bay_vectors.where(F.col("bay_id") == int(target))
+def cosine_scores(bay_vectors: DataFrame, target) -> DataFrame:
+    """Cosine similarity of each target bay's vector against every other bay's vector.
+
+    ``target`` is one bay id or a short list of them. The targets' rows are
+    broadcast (one per listed id) and every other bay meets each target
+    through an equi-join on the target id.
+    """
+    targets = [int(target)] if isinstance(target, int) else [int(t) for t in target]
+    t = F.broadcast(bay_vectors.where(F.col("bay_id").isin(targets))
                     .select(F.col("bay_id").alias("bay_id_1"), F.col("emb").alias("_t")))
-    others = bay_vectors.where(F.col("bay_id") != int(target)).select(
-        F.lit(int(target)).cast("bigint").alias("bay_id_1"), F.col("bay_id").alias("bay_id_2"), "emb")
+    others = (bay_vectors.select(F.explode(F.array(*[F.lit(x).cast("bigint") for x in targets]))
+                                 .alias("bay_id_1"), F.col("bay_id").alias("bay_id_2"), "emb")
+              .where(F.col("bay_id_1") != F.col("bay_id_2")))
     joined = others.join(t, "bay_id_1")
     return joined.select("bay_id_1", "bay_id_2",
                          cosine(F.col("_t"), F.col("emb")).alias("similarity"))
@@ -56,9 +61,9 @@ def rank_pairs(pairs: DataFrame, k: int, threshold: float) -> DataFrame:
             .select("bay_id_1", "rank", "bay_id_2", "similarity"))
 
 
-def nearest_bays(bay_vectors: DataFrame, target: int, k: int = 5,
+def nearest_bays(bay_vectors: DataFrame, target, k: int = 5,
                  threshold: float = 0.6) -> DataFrame:
-    """The k bays most similar to the target, strictly above the threshold."""
+    """The k bays most similar to each target, strictly above the threshold."""
     return rank_pairs(cosine_scores(bay_vectors, target), k, threshold)
 
 

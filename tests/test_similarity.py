@@ -82,3 +82,12 @@ def test_approx_recall_on_clustered_vectors_with_big_buckets(spark):
     pairs = {(r.bay_id_1, r.bay_id_2) for r in approx}
     assert len(pairs) == len(approx)
     assert len(pairs & exact) >= 0.9 * len(exact)
+
+
+def test_several_targets_rank_independently(spark, sf_small):
+    vecs = s.bay_vectors(spark, sf_small)
+    ids = [r.bay_id for r in vecs.orderBy("bay_id").limit(3).collect()]
+    together = ops.nearest_bays(vecs, ids, 5, 0.0).collect()
+    for t in ids:
+        alone = ops.nearest_bays(vecs, t, 5, 0.0).collect()
+        assert sorted(map(tuple, alone)) == sorted(tuple(r) for r in together if r.bay_id_1 == t)
