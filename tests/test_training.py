@@ -94,3 +94,14 @@ def test_training_sample_is_a_small_repeatable_fraction(spark, sf_small):
     two = t.draw_training_sample(spark, sf_small)
     assert sorted(map(repr, one.collect())) == sorted(map(repr, two.collect()))
     assert one.count() < feature_rows(spark, sf_small).where("split = 'train'").count() * 0.05
+
+
+def test_seeded_steps_ignore_partitioning(spark, sf_small):
+    train = feature_rows(spark, sf_small).where("split = 'train'")
+    vecs = t._bay_vectors(spark, sf_small)
+    for step in (lambda df: fops.thin_by_duration(df, 42),
+                 lambda df: fops.bernoulli_sample(df, 0.05, 42),
+                 lambda df: fops.training_sample(df, vecs, "train", 0.05, 42)):
+        a = sorted(map(repr, step(train).collect()))
+        b = sorted(map(repr, step(train.repartition(5, "arrival_time")).collect()))
+        assert a == b and a
