@@ -1,7 +1,7 @@
-"""Planar centroids of WKT bay outlines as Spark column expressions.
+"""Planar centroids of WKT bay outlines, computed with Spark array expressions.
 
-The whole computation runs inside the JVM with higher-order array functions:
-one row in, one struct out, no Python worker, no shuffle. A ring's centroid
+``add_centroid`` runs inside the JVM with higher-order array functions, in a
+few projections: one row in, one row out, no Python worker, no shuffle. A ring's centroid
 comes from the shoelace sums, taken relative to the ring's first vertex so
 that small bays at large coordinates keep their precision. Outer rings weigh
 by their area, holes by minus theirs, and the parts of a MULTIPOLYGON add.
