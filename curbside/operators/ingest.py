@@ -1,12 +1,15 @@
 """Ingest of raw sensor stays: validation, quarantine, collapsing repeated deliveries.
 
-The clean stays table is a folder of Parquet partitions, one per load (the
-first build, each later merge, each streaming micro-batch). Each load holds
-partial aggregates per stay: the earliest delivery time and the number of
-copies. A load is written by replacing only its own partition, so repeating
-an interrupted load replaces what it wrote instead of adding to it. Reading
-the table combines the loads per stay (min and sum), which is exactly the
-table a single build over all deliveries would give.
+One pass over a batch of raw rows does all of it: a single aggregation
+groups good rows per stay (the 19 stay columns, NULLs equal) and bad rows per
+exact copy, keeping the earliest delivery time and the number of copies.
+Both land in one Parquet dataset, partitioned by ``status`` (clean or
+quarantine) and by ``load`` (the first build, each later merge, each
+streaming micro-batch), so the raw batch is scanned once. A load is written
+by replacing only its own partitions: repeating an interrupted load replaces
+what it wrote instead of adding to it. Reading the clean table combines the
+loads per stay (min and sum), which is exactly the table a single build over
+all deliveries would give.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from curbside.sources.tables import STAY_COLUMNS
 
 CLEAN_COLUMNS = STAY_COLUMNS + ["first_received_at", "deliveries"]
+CLEAN, QUARANTINE = "clean", "quarantine"
 
 
 def bad_reason() -> Column:
@@ -39,6 +43,25 @@ def collapse_deliveries(raw: DataFrame) -> DataFrame:
                                            F.count(F.lit(1)).alias("deliveries"))
 
 
+def validate_and_collapse(raw: DataFrame) -> DataFrame:
+    """One aggregation for both outputs: clean stays and quarantined copies.
+
+    Good rows group per stay; bad rows group per exact copy (their delivery
+    time is part of the key), so the quarantine keeps every bad row as
+    (row, number of copies). A group of copies, however large, is merged
+    map-side before the shuffle.
+    """
+    reason = bad_reason()
+    copy_of = F.when(reason.isNull(), F.lit(None).cast("timestamp")).otherwise(F.col("received_at"))
+    grouped = (raw.select(*STAY_COLUMNS, "received_at", reason.alias("reason"),
+                          copy_of.alias("_copy_of"))
+               .groupBy(*STAY_COLUMNS, "reason", "_copy_of")
+               .agg(F.min("received_at").alias("first_received_at"),
+                    F.count(F.lit(1)).alias("deliveries")))
+    status = F.when(F.col("reason").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
+    return grouped.withColumn("status", status).drop("_copy_of")
+
+
 def combine_loads(loads: DataFrame) -> DataFrame:
     """One row per stay from partial aggregates of any number of loads."""
     return loads.groupBy(*STAY_COLUMNS).agg(F.min("first_received_at").alias("first_received_at"),
@@ -46,38 +69,43 @@ def combine_loads(loads: DataFrame) -> DataFrame:
 
 
 def write_load(df: DataFrame, path: str, load_id: str) -> None:
-    """Write one load into its own partition of the table, replacing only that partition."""
+    """Write one load into the dataset, replacing only that load's partitions."""
     (df.withColumn("load", F.lit(load_id)).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(path))
+       .option("partitionOverwriteMode", "dynamic").partitionBy("status", "load").parquet(path))
 
 
-def ingest_load(raw: DataFrame, clean_path: str, quarantine_path: str, load_id: str) -> None:
-    """Validate a batch of raw rows and write it as one load of the clean and quarantine tables."""
-    write_load(collapse_deliveries(raw), clean_path, load_id)
-    write_load(quarantine_rows(raw), quarantine_path, load_id)
+def ingest_load(raw: DataFrame, path: str, load_id: str) -> None:
+    """Validate a batch of raw rows and write it as one load of the stays dataset."""
+    write_load(validate_and_collapse(raw), path, load_id)
 
 
-def read_clean_stays(spark: SparkSession, clean_path: str, single_load: bool = False) -> DataFrame:
+def read_clean_stays(spark: SparkSession, path: str, single_load: bool = False) -> DataFrame:
     """The clean stays table: one row per stay over all loads.
 
-    ``single_load`` says the folder holds exactly one load, which is already
+    ``single_load`` says the dataset holds exactly one load, which is already
     one row per stay, so no combining aggregation is needed.
     """
-    loads = spark.read.parquet(clean_path)
+    loads = spark.read.parquet(path).where(F.col("status") == CLEAN)
     if single_load:
         return loads.select(*CLEAN_COLUMNS)
     return combine_loads(loads).select(*CLEAN_COLUMNS)
 
 
-def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.parquet(quarantine_path)
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Every bad raw row with its reason, copies repeated as delivered."""
+    bad = spark.read.parquet(path).where(F.col("status") == QUARANTINE)
+    return bad.select(*STAY_COLUMNS, F.col("first_received_at").alias("received_at"), "reason",
+                      F.explode(F.sequence(F.lit(1), F.col("deliveries").cast("int"))).alias("_n")
+                      ).drop("_n")
 
 
 def compact_clean_stays(spark: SparkSession, clean_path: str, out_path: str) -> DataFrame:
     """Rewrite a clean stays table with many loads as one load at ``out_path``.
 
     Readers of the compacted copy skip the per-stay combine of many loads; the
-    original folder is left as it is for its owner to retire.
+    original folder is left as it is for its owner to retire. Only the clean
+    stays are copied.
     """
-    write_load(read_clean_stays(spark, clean_path), out_path, "compacted")
-    return read_clean_stays(spark, out_path)
+    write_load(read_clean_stays(spark, clean_path).withColumn("status", F.lit(CLEAN)), out_path,
+               "compacted")
+    return read_clean_stays(spark, out_path, single_load=True)

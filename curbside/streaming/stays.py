@@ -52,12 +52,12 @@ def batch_id(epoch: int) -> str:
     return f"batch-{epoch:012d}"
 
 
-def ingest_stay_stream(stream: DataFrame, clean_path: str, quarantine_path: str,
-                       checkpoint: str, available_now: bool = True,
+def ingest_stay_stream(stream: DataFrame, path: str, checkpoint: str,
+                       available_now: bool = True,
                        processing_time: str | None = None) -> StreamingQuery:
-    """Validate, quarantine and collapse each batch into one load of the clean stays table."""
+    """Validate, quarantine and collapse each batch into one load of the stays dataset."""
     def write(batch: DataFrame, epoch: int) -> None:
-        ingest.ingest_load(batch, clean_path, quarantine_path, batch_id(epoch))
+        ingest.ingest_load(batch, path, batch_id(epoch))
     return _start(stream, write, checkpoint, "append", available_now, processing_time)
 
 

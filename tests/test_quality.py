@@ -40,14 +40,15 @@ def test_rerun_and_repeated_merge_add_nothing(spark, odd_dir):
     q.merge_late_stays(spark, odd_dir, out_path=base)
     raw = tables.read_stays(spark, odd_dir)
     late = raw.where("received_at >= timestamp'2020-05-01 00:00:00'")
-    ingest.ingest_load(late, f"{base}/clean", f"{base}/quarantine", "after-20200501000000")
-    again = rows_of_spark(ingest.read_clean_stays(spark, f"{base}/clean"))
+    ingest.ingest_load(late, base, "after-20200501000000")
+    again = rows_of_spark(ingest.read_clean_stays(spark, base))
     assert sorted(map(repr, once)) == sorted(map(repr, again))
     good = raw.where("bay_id is not null and arrival_time is not null "
                      "and departure_time is not null and departure_time >= arrival_time").count()
     assert sum(r[-1] for r in again) == good
-    bad = ingest.read_quarantine(spark, f"{base}/quarantine")
+    bad = ingest.read_quarantine(spark, base)
     assert bad.count() == raw.count() - good
+    assert sorted(map(repr, bad.collect())) == sorted(map(repr, ingest.quarantine_rows(raw).collect()))
 
 
 @pytest.mark.parametrize("cutoff", ["2020-01-15 00:00:00", "2020-03-01 12:00:00", "2021-01-01 00:00:00"])
@@ -60,9 +61,9 @@ def test_merge_equals_single_ingest_whatever_the_cutoff(spark, sf_tiny, cutoff):
 def test_compacted_stays_equal_the_many_load_table(spark, odd_dir):
     base = run_dir(spark, "test-compact")
     merged = q.merge_late_stays(spark, odd_dir, out_path=base)
-    compacted = ingest.compact_clean_stays(spark, f"{base}/clean", f"{base}/compacted")
+    compacted = ingest.compact_clean_stays(spark, base, f"{base}-compacted")
     assert sorted(map(repr, compacted.collect())) == sorted(map(repr, merged.collect()))
-    assert {r.load for r in spark.read.parquet(f"{base}/compacted").select("load").collect()} \
+    assert {r.load for r in spark.read.parquet(f"{base}-compacted").select("load").collect()} \
         == {"compacted"}
 
 
