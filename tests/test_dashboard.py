@@ -115,3 +115,57 @@ def test_centroid_hand_worked_examples(spark):
     assert got[1] == pytest.approx((61 / 30, 61 / 30))
     assert got[2] == (1.0, 6.0)
     assert got[3:] == [(None, None)] * 5
+
+
+def _ring_area_centroid(pts):
+    """Exact area and centroid of a ring, with rational arithmetic."""
+    a = cx = cy = 0
+    for (x1, y1), (x2, y2) in zip(pts, pts[1:] + pts[:1]):
+        c = x1 * y2 - x2 * y1
+        a += c
+        cx += (x1 + x2) * c
+        cy += (y1 + y2) * c
+    return abs(a) / 2, cx / (3 * a), cy / (3 * a)
+
+
+def test_centroids_match_an_exact_rational_shoelace(spark):
+    from fractions import Fraction
+
+    import numpy as np
+
+    from curbside.functions.geometry import add_centroid
+    rng = np.random.default_rng(11)
+
+    def star(cx, cy, r, n):
+        angles = np.sort(rng.uniform(0, 2 * np.pi, n))
+        radii = r * rng.uniform(0.5, 1.0, n)
+        return [(float(cx + a * np.cos(t)), float(cy + a * np.sin(t))) for t, a in zip(angles, radii)]
+
+    def ring_text(pts):
+        return "(" + ", ".join(f"{x:.9f} {y:.9f}" for x, y in pts + pts[:1]) + ")"
+
+    rows, want = [], []
+    for i in range(40):
+        # made-up outlines near city coordinates: one or two parts, some with a hole
+        parts = []
+        for _ in range(1 + i % 2):
+            cx, cy = 140.6 + rng.uniform(-0.05, 0.05), -36.4 + rng.uniform(-0.05, 0.05)
+            outer = star(cx, cy, 2e-4, int(rng.integers(3, 300)))
+            holes = [star(cx, cy, 3e-5, 8)] if i % 3 == 0 else []
+            parts.append((outer, holes))
+        w = wx = wy = Fraction(0)
+        for outer, holes in parts:
+            for k, ring in enumerate([outer] + holes):
+                area, x, y = _ring_area_centroid(
+                    [(Fraction(f"{a:.9f}"), Fraction(f"{b:.9f}")) for a, b in ring])
+                sign = 1 if k == 0 else -1
+                w, wx, wy = w + sign * area, wx + sign * area * x, wy + sign * area * y
+        bodies = ["(" + ", ".join(ring_text(r) for r in [o] + h) + ")" for o, h in parts]
+        text = ("POLYGON " + bodies[0]) if len(bodies) == 1 else \
+            "MULTIPOLYGON (" + ", ".join(bodies) + ")"
+        rows.append((i, text))
+        want.append((i, float(wy / w), float(wx / w)))
+    df = spark.createDataFrame(rows, "id int, g string")
+    got = {r.id: (r.latitude, r.longitude) for r in add_centroid(df, "g").collect()}
+    for i, lat, lon in want:
+        assert got[i] == (pytest.approx(lat, abs=1e-9), pytest.approx(lon, abs=1e-9))
