@@ -44,6 +44,13 @@ _POWERS = _powers(BASE, HASH_BLOCK)
 _INVERSES = _powers(BASE_INVERSE, HASH_BLOCK)
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the base and of its inverse."""
+    if n <= HASH_BLOCK:
+        return _POWERS[:n], _INVERSES[:n]
+    return _powers(BASE, n), _powers(BASE_INVERSE, n)
+
+
 def pieces(column: pa.Array, target: int = PIECE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(bytes, offsets) of consecutive runs of rows; a null counts as an empty text."""
     if isinstance(column, pa.ChunkedArray):
@@ -96,11 +103,9 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         base = int(starts[i])
         j = max(i + 1, int(np.searchsorted(ends, base + HASH_BLOCK - 1, "right")))
         size = int(ends[j - 1]) - base
-        powers, inverses = _POWERS, _INVERSES
-        if size >= HASH_BLOCK:  # one span longer than a block
-            powers, inverses = _powers(BASE, size + 1), _powers(BASE_INVERSE, size + 1)
+        ups, inverses = powers(size + 1)
         total = np.zeros(size + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[data[base:base + size]] * powers[:size], out=total[1:])
+        np.cumsum(BYTE_VALUES[data[base:base + size]] * ups[:size], out=total[1:])
         s, e = starts[i:j] - base, ends[i:j] - base
         out[i:j] = (total[e] - total[s]) * inverses[s] + (e - s).astype(np.uint64)
         i = j
