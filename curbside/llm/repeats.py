@@ -265,6 +265,17 @@ def remove_repeats(documents: DataFrame, into: str, id_col: str = "doc_id", text
             .withColumn(into, cut(F.col(text_col), F.col(spans))).drop(key, spans))
 
 
+def drop_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents with repeated passages taken out of their texts; a character cut in two goes whole."""
+    @F.arrow_udf("string")
+    def text_of(kept: pa.Array) -> pa.Array:
+        return pa.array([k.as_py().decode("utf-8", "ignore") for k in kept], pa.string())
+
+    cut = free_name(documents, "cut")
+    changed = F.when(F.col(f"{cut}.n_removed") > 0, text_of(F.col(f"{cut}.kept"))).otherwise(F.col(text_col))
+    return remove_repeats(documents, cut, id_col, text_col).withColumn(text_col, changed).drop(cut)
+
+
 def repeats_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document loses to earlier ones, and the hash of what remains."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")

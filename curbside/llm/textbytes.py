@@ -129,3 +129,10 @@ def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     total = np.zeros(len(values) + 1, np.float64 if values.dtype.kind == "f" else np.int64)
     np.cumsum(values, out=total[1:])
     return total[offsets[1:]] - total[offsets[:-1]]
+
+
+def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """The runs ``flat[starts[p]:starts[p] + sizes[p]]`` of all ``picks``, one after the other."""
+    n = sizes[picks]
+    ends = np.cumsum(n)
+    return flat[np.repeat(starts[picks] - ends + n, n) + np.arange(int(ends[-1]) if len(n) else 0)]

@@ -112,9 +112,7 @@ class Encoder:
             first = np.cumsum(sizes) - sizes
             bounds = np.searchsorted(starts, offsets)
             for a, b in zip(bounds, bounds[1:]):
-                n = sizes[place[a:b]]
-                total = int(n.sum())
-                yield flat[np.repeat(first[place[a:b]] - np.cumsum(n) + n, n) + np.arange(total)]
+                yield tb.gather(flat, first, sizes, place[a:b])
 
 
 def train_dictionary(documents: DataFrame, id_col: str, text_col: str, tokenizer_path: str, end_id: int,
