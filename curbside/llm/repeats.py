@@ -32,8 +32,10 @@ from curbside.llm.columns import free_name
 
 MIN_BYTES = 50
 GRAM_BYTES = 20
-SORT_BYTES = 1_000_000
-MEETINGS = "anchor bigint, context bigint, id bigint, low bigint, high bigint, settled boolean"
+SORT_BYTES = 128_000  # a sort and its interval arrays then stay in the processor cache
+BUCKET_BYTES = 16_000_000
+PACKED_DDL = "bucket bigint, anchors binary, settled binary"
+PACKED = pa.schema([("bucket", pa.int64()), ("anchors", pa.binary()), ("settled", pa.binary())])
 FOUND = "anchor bigint, id bigint, low bigint, high bigint, edge boolean"
 
 
@@ -86,8 +88,32 @@ def _batch(schema: str, *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[c.split()[0] for c in schema.split(", ")])
 
 
-def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The anchors of (id, text) rows. Contexts that repeat within a few MB of text are settled on the spot."""
+def _planes(values: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of integers, all first bytes first: equal high bytes then compress to nothing."""
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _from_planes(data: np.ndarray, widths: list[int]) -> list[np.ndarray]:
+    n, at, out = len(data) // sum(widths), 0, []
+    for width in widths:
+        values = np.zeros((n, 8), np.uint8)
+        values[:, :width] = data[at:at + n * width].reshape(width, n).T
+        out.append(values.view("<i8").ravel())
+        at += n * width
+    return out
+
+
+#: Bytes of an anchor, its context, the step to its document's id, its context's start and length. A false match of
+#: anchors only costs a comparison; a context must match in both hashes.
+WIDTHS = [6, 5, 8, 4, 1]
+
+
+def find_anchors(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The anchors of (id, text) rows, packed by bucket of their hash.
+
+    Contexts that repeat within a few MB of text are settled on the spot, so that a passage which
+    fills the corpus reaches its bucket once for each such piece of text.
+    """
     for batch in batches:
         batch = batch.filter(batch.column(0).is_valid())
         ids, done = batch.column(0).to_numpy(), 0
@@ -103,48 +129,67 @@ def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             settled = np.empty(len(id), dtype=bool)
             settled[order] = id[order] > id[order][new][np.cumsum(new) - 1]
             a, b, owner = _joined(low[settled], high[settled], id[settled])
-            none = np.zeros(len(a), np.int64)
-            yield _batch(MEETINGS, tb.mix(owner.view(np.uint64)).view(np.int64), none, owner, a, b, none == 0)
-            rest = ~settled
-            yield _batch(MEETINGS, anchor[rest].view(np.int64), context[rest].view(np.int64), id[rest], low[rest],
-                         high[rest], np.zeros(int(rest.sum()), dtype=bool))
+            if len(a):
+                yield pa.RecordBatch.from_pylist([{"bucket": int(owner[0]) % buckets, "anchors": None,
+                                                   "settled": np.stack([owner, a, b]).astype("<i8").tobytes()}], schema=PACKED)
+            bucket = (anchor % np.uint64(buckets)).astype(np.int64)
+            order = np.flatnonzero(~settled)
+            order = order[np.argsort(bucket[order], kind="stable")]
+            bounds = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=buckets))
+            columns = [anchor.view(np.int64), context.view(np.int64), id, low, high - low]
+            rows = []
+            for i, j in zip(bounds, bounds[1:]):
+                part = [c[order[i:j]] for c in columns]
+                part[2] = np.diff(part[2], prepend=0)
+                rows.append({"bucket": int(bucket[order[i]]), "settled": None,
+                             "anchors": b"".join(_planes(c, w) for c, w in zip(part, WIDTHS))})
+            yield pa.RecordBatch.from_pylist(rows, schema=PACKED)
 
 
 def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What goes because an earlier document has the same context, and the contexts whose bytes are needed.
 
-    Rows come sorted by anchor, context and id. Of an anchor that goes on in the next batch, only the first
-    document of its contexts is carried over, and once the anchor is known to be an edge, only of two contexts.
+    Rows come sorted by bucket; each bucket is sorted by anchor, context and id.
     """
-    carry = [np.zeros(0, np.int64)] * 5 + [np.zeros(0, dtype=bool)]  # the last column: already reported as an edge
-    for batch in batches:
-        *columns, settled = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-        if settled.any():
-            yield _batch(FOUND, *(columns[k][settled] for k in (0, 2, 3, 4)), np.zeros(int(settled.sum()), dtype=bool))
-        anchor, context, id, low, high, told = (
-            np.concatenate([old, new[~settled]]) for old, new in zip(carry, [*columns, np.zeros(len(settled), dtype=bool)]))
-        if not len(anchor):
-            continue
+    def settled_bucket(packed: list[list[np.ndarray]]) -> pa.RecordBatch:
+        anchor, context, id, low, size = (np.concatenate(c) for c in zip(*packed))
+        order = np.lexsort((id, context, anchor))
+        anchor, context, id, low, size = (c[order] for c in (anchor, context, id, low, size))
         new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
         new_context = new_anchor | np.concatenate([[True], context[1:] != context[:-1]])
-        of_anchor, of_context = np.cumsum(new_anchor) - 1, np.cumsum(new_context) - 1
-        later = id > id[new_context][of_context]
+        of_anchor = np.cumsum(new_anchor) - 1
+        later = id > id[new_context][np.cumsum(new_context) - 1]
         starts = np.flatnonzero(new_anchor)
         shared = np.minimum.reduceat(id, starts) != np.maximum.reduceat(id, starts)
         edge = (shared & (np.bincount(of_anchor[new_context]) > 1))[of_anchor] & ~later
-        out = later | (edge & ~told)
-        yield _batch(FOUND, anchor[out], id[out], low[out], high[out], edge[out])
-        open_rows = (of_anchor == of_anchor[-1]) & ~later
-        if edge[-1] or (edge & open_rows).any():
-            ends = of_context[np.flatnonzero(open_rows)[[0, -1]]]
-            open_rows &= np.isin(of_context, ends)
-        carry = [c[open_rows] for c in (anchor, context, id, low, high, told | edge)]
+        out = later | edge
+        return _batch(FOUND, anchor[out], id[out], low[out], (low + size)[out], edge[out])
+
+    current, held = None, []
+    for batch in batches:
+        for bucket, packed, settled in zip(*batch.columns):
+            if settled.is_valid:
+                id, low, high = np.frombuffer(settled.as_buffer(), "<i8").reshape(3, -1)
+                yield _batch(FOUND, np.zeros(len(id), np.int64), id, low, high, np.zeros(len(id), dtype=bool))
+                continue
+            if bucket.as_py() != current and held:
+                yield settled_bucket(held)
+                held = []
+            current = bucket.as_py()
+            part = _from_planes(np.frombuffer(packed.as_buffer(), np.uint8), WIDTHS)
+            part[2] = np.cumsum(part[2])
+            held.append(part)
+    if held:
+        yield settled_bucket(held)
 
 
-def cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the contexts listed for each (id, text, contexts) row."""
+def cut_contexts(batches: Iterator[pa.RecordBatch], id_col: str, text_col: str,
+                 contexts_col: str) -> Iterator[pa.RecordBatch]:
+    """The bytes of the contexts that are listed with a document."""
     for batch in batches:
-        for id, text, contexts in zip(*batch.columns):
+        for id, text, contexts in zip(*(batch.column(c) for c in (id_col, text_col, contexts_col))):
+            if not contexts.is_valid:
+                continue
             data = (text.as_py() or "").encode()
             rows = contexts.values
             anchor, low, high = (rows.field(k).to_numpy() for k in range(3))
@@ -225,13 +270,20 @@ def compare_contexts(batches: Iterator[pa.RecordBatch], sort_bytes: int = SORT_B
         yield compared(pa.Table.from_batches(held))
 
 
-def repeated_spans(rows: DataFrame) -> DataFrame:
-    """(id, spans) of the documents (id, text) that repeat earlier ones: the byte ranges that go."""
-    found = (rows.mapInArrow(find_anchors, MEETINGS).repartition("anchor")
-             .sortWithinPartitions("anchor", "context", "id").mapInArrow(settle, FOUND))
-    edges = found.where("edge").groupBy("id").agg(F.collect_list(F.struct("anchor", "low", "high")).alias("contexts"))
-    compared = (rows.join(edges, "id").select("id", "text", "contexts")
-                .mapInArrow(cut_contexts, "anchor bigint, id bigint, low bigint, bytes binary")
+def repeated_spans(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, spans) of the documents that repeat earlier ones: the byte ranges that go."""
+    rows = documents.select(F.col(id_col).cast("bigint"), F.col(text_col))
+    size = rows.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    buckets = -(-size // BUCKET_BYTES) or 1
+    found = (rows.mapInArrow(lambda it: find_anchors(it, buckets), PACKED_DDL).repartition("bucket")
+             .sortWithinPartitions("bucket").mapInArrow(settle, FOUND))
+    key, contexts = free_name(documents, "edge_id"), free_name(documents, "contexts")
+    edges = found.where("edge").groupBy(F.col("id").alias(key)).agg(
+        F.collect_list(F.struct("anchor", "low", "high")).alias(contexts))
+    # The same left join of all columns as in remove_repeats, so that both share one shuffle of the texts.
+    compared = (documents.join(edges, F.col(id_col) == F.col(key), "left")
+                .mapInArrow(lambda it: cut_contexts(it, id_col, text_col, contexts),
+                            "anchor bigint, id bigint, low bigint, bytes binary")
                 .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare_contexts, FOUND))
     return (found.where("not edge").union(compared).groupBy("id")
             .agg(F.collect_list(F.struct("low", "high")).alias("spans")))
@@ -259,8 +311,7 @@ def remove_repeats(documents: DataFrame, into: str, id_col: str = "doc_id", text
             for t, s in zip(texts, spans)], KEPT_TYPE)
 
     key, spans = free_name(documents, "span_id"), free_name(documents, "spans")
-    rows = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    gone = repeated_spans(rows).select(F.col("id").alias(key), F.col("spans").alias(spans))
+    gone = repeated_spans(documents, id_col, text_col).select(F.col("id").alias(key), F.col("spans").alias(spans))
     return (documents.join(gone, F.col(id_col) == F.col(key), "left")
             .withColumn(into, cut(F.col(text_col), F.col(spans))).drop(key, spans))
 
