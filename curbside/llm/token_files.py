@@ -80,6 +80,12 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> Encoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return Encoder(path)
+
+
 class Encoder:
     """Encodes texts; remembers the ids of up to ``CACHED_WORDS`` stretches, common ones being met first."""
 
@@ -118,8 +124,9 @@ class Encoder:
 def train_dictionary(documents: DataFrame, id_col: str, text_col: str, tokenizer_path: str, end_id: int,
                      samples: int = 400, max_chars: int = 20_000, size: int = 64_000) -> bytes:
     """A dictionary for id arrays, from at most ``samples`` documents of at most ``max_chars`` characters."""
-    rows = (documents.where(F.length(text_col) <= max_chars).select(F.col(text_col).alias("text"), F.xxhash64(id_col).alias("draw"))
-            .orderBy("draw", "text").limit(samples).collect())
+    drawn = documents.select(F.col(id_col).alias("drawn")).orderBy(F.xxhash64("drawn"), "drawn").limit(samples)
+    rows = (documents.where(F.length(text_col) <= max_chars).join(F.broadcast(drawn), F.col(id_col) == F.col("drawn"), "left_semi")
+            .select(F.col(text_col).alias("text")).orderBy("text").limit(samples).collect())
     arrays = [pack(np.append(ids, end_id)) for ids in
               Encoder(tokenizer_path).encode(pa.array([r["text"] for r in rows], pa.string()))]
     try:
@@ -154,7 +161,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, id
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_store(folder)
-        encoder, file = Encoder(tokenizer_path), f"{attempt_name()}.ids"
+        encoder, file = shared_encoder(tokenizer_path), f"{attempt_name()}.ids"
         packer = zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(shared.value))
         index, offset, start = [], 0, 0
         with store.open_output_stream(f"{path}/{file}", compression=None) as out:
