@@ -168,9 +168,9 @@ def encode(documents: DataFrame, model_path: str, id_col: str = "doc_id", text_c
 
     def units_of(batches):
         for batch in batches:
-            block = batch.column(1).to_numpy()
+            block = batch.column("block").to_numpy()
             for b in np.unique(block):
-                own = cut_units(batch.column(0).filter(pa.array(block == b)))[0].unique()
+                own = cut_units(batch.column("text").filter(pa.array(block == b)))[0].unique()
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), b, np.int32)), own.cast(pa.string())],
                                                  names=["block", "unit"])
 
@@ -180,7 +180,8 @@ def encode(documents: DataFrame, model_path: str, id_col: str = "doc_id", text_c
         return pa.table({"id": left["id"], "ids": ids})
 
     dealt = rows.repartition("block")
-    used = dealt.select("text", "block").mapInArrow(units_of, "block int, unit string").distinct()
+    # All columns go in, as below, so that both uses share one shuffle of the texts.
+    used = dealt.mapInArrow(units_of, "block int, unit string").distinct()
     paths = used.join(segment(used.select("unit").distinct(), pieces), "unit")
     return dealt.groupBy("block").cogroup(paths.groupBy("block")).applyInArrow(join, "id bigint, ids array<int>")
 
