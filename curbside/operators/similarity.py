@@ -108,7 +108,7 @@ def all_bays_nearest(bay_vectors: DataFrame, k: int = 5, threshold: float = 0.6,
     if blocks is None:
         blocks = max(1, math.ceil(units.count() / block_size))
     ids = F.sequence(F.lit(0), F.lit(blocks - 1))
-    block = F.pmod(F.xxhash64("bay_id"), F.lit(blocks))
+    block = F.pmod(F.xxhash64("bay_id"), F.lit(blocks)).cast("int")  # typed as ids: both sides hash alike
     left = units.select("bay_id", "emb", "len", block.alias("lb"), F.explode(ids).alias("rb"))
     right = units.select("bay_id", "emb", "len", block.alias("rb"), F.explode(ids).alias("lb"))
     partial = (left.groupBy("lb", "rb")

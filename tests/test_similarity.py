@@ -42,7 +42,17 @@ def test_cosine_example(spark):
     assert got[3] == 0.0 and got[4] is None
 
 
-def test_all_bays_nearest_matches_brute_force_over_many_blocks(spark):
+@pytest.mark.parametrize("merge_partitions", ["true", "false"])
+def test_all_bays_nearest_matches_brute_force_over_many_blocks(spark, merge_partitions):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, merge_partitions)
+    try:
+        _check_all_bays_nearest(spark)
+    finally:
+        spark.conf.unset(setting)
+
+
+def _check_all_bays_nearest(spark):
     rng = np.random.default_rng(7)
     centres = rng.standard_normal((6, 8))
     data = [(i, (centres[i % 6] + 0.4 * rng.standard_normal(8)).tolist()) for i in range(300)]
