@@ -14,6 +14,8 @@ all deliveries would give.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,15 +70,34 @@ def combine_loads(loads: DataFrame) -> DataFrame:
                                             F.sum("deliveries").cast("bigint").alias("deliveries"))
 
 
-def write_load(df: DataFrame, path: str, load_id: str) -> None:
-    """Write one load into the dataset, replacing only that load's partitions."""
-    (df.withColumn("load", F.lit(load_id)).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy("status", "load").parquet(path))
+# The build of datasets that only ever grow by loads, such as a stream's.
+FIRST_BUILD = "build-0"
+
+
+def new_build() -> str:
+    """A name for a full build that sorts after all earlier ones."""
+    return f"build-{time.time_ns():020d}"
+
+
+def write_load(df: DataFrame, path: str, load_id: str, build: str = FIRST_BUILD) -> None:
+    """Write one load into a build of the dataset, replacing only that load's partitions."""
+    (df.withColumn("build", F.lit(build)).withColumn("load", F.lit(load_id)).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy("build", "status", "load").parquet(path))
+
+
+def last_build(spark: SparkSession, path: str) -> str:
+    """The last full build; it leaves all earlier loads behind, and later loads join it."""
+    return spark.read.parquet(path).agg(F.max("build")).first()[0]
+
+
+def latest_build(spark: SparkSession, path: str) -> DataFrame:
+    """The loads of the last full build."""
+    return spark.read.parquet(path).where(F.col("build") == last_build(spark, path))
 
 
-def ingest_load(raw: DataFrame, path: str, load_id: str) -> None:
+def ingest_load(raw: DataFrame, path: str, load_id: str, build: str = FIRST_BUILD) -> None:
     """Validate a batch of raw rows and write it as one load of the stays dataset."""
-    write_load(validate_and_collapse(raw), path, load_id)
+    write_load(validate_and_collapse(raw), path, load_id, build)
 
 
 def read_clean_stays(spark: SparkSession, path: str, single_load: bool = False) -> DataFrame:
@@ -85,7 +106,7 @@ def read_clean_stays(spark: SparkSession, path: str, single_load: bool = False)
     ``single_load`` says the dataset holds exactly one load, which is already
     one row per stay, so no combining aggregation is needed.
     """
-    loads = spark.read.parquet(path).where(F.col("status") == CLEAN)
+    loads = latest_build(spark, path).where(F.col("status") == CLEAN)
     if single_load:
         return loads.select(*CLEAN_COLUMNS)
     return combine_loads(loads).select(*CLEAN_COLUMNS)
@@ -93,7 +114,7 @@ def read_clean_stays(spark: SparkSession, path: str, single_load: bool = False)
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Every bad raw row with its reason, copies repeated as delivered."""
-    bad = spark.read.parquet(path).where(F.col("status") == QUARANTINE)
+    bad = latest_build(spark, path).where(F.col("status") == QUARANTINE)
     return bad.select(*STAY_COLUMNS, F.col("first_received_at").alias("received_at"), "reason",
                       F.explode(F.sequence(F.lit(1), F.col("deliveries").cast("int"))).alias("_n")
                       ).drop("_n")

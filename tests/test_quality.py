@@ -40,7 +40,7 @@ def test_rerun_and_repeated_merge_add_nothing(spark, odd_dir):
     q.merge_late_stays(spark, odd_dir, out_path=base)
     raw = tables.read_stays(spark, odd_dir)
     late = raw.where("received_at >= timestamp'2020-05-01 00:00:00'")
-    ingest.ingest_load(late, base, "after-20200501000000")
+    ingest.ingest_load(late, base, "after-20200501000000", ingest.last_build(spark, base))
     again = rows_of_spark(ingest.read_clean_stays(spark, base))
     assert sorted(map(repr, once)) == sorted(map(repr, again))
     good = raw.where("bay_id is not null and arrival_time is not null "
@@ -51,6 +51,16 @@ def test_rerun_and_repeated_merge_add_nothing(spark, odd_dir):
     assert sorted(map(repr, bad.collect())) == sorted(map(repr, ingest.quarantine_rows(raw).collect()))
 
 
+def test_a_folder_used_before_counts_each_delivery_once(spark, sf_tiny):
+    base = run_dir(spark, "reused-stays")
+    good = tables.read_stays(spark, sf_tiny).where(ingest.bad_reason().isNull()).count()
+    for build in (lambda: q.merge_late_stays(spark, sf_tiny, "2020-02-01 00:00:00", base),
+                  lambda: q.merge_late_stays(spark, sf_tiny, "2020-04-01 00:00:00", base),
+                  lambda: q.ingest_sensor_stays(spark, sf_tiny, base)):
+        assert build().agg({"deliveries": "sum"}).first()[0] == good
+        assert ingest.read_quarantine(spark, base).count() == tables.read_stays(spark, sf_tiny).count() - good
+
+
 @pytest.mark.parametrize("cutoff", ["2020-01-15 00:00:00", "2020-03-01 12:00:00", "2021-01-01 00:00:00"])
 def test_merge_equals_single_ingest_whatever_the_cutoff(spark, sf_tiny, cutoff):
     merged = rows_of_spark(q.merge_late_stays(spark, sf_tiny, cutoff=cutoff))
