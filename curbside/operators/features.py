@@ -103,19 +103,22 @@ def impute_and_scale(df: DataFrame) -> DataFrame:
             .withColumn("week_day", F.col("week_day") / 6.0))
 
 
-def window_position(df: DataFrame, moment: str = "instant") -> DataFrame:
+def window_position(df: DataFrame, moment: str = "instant", drop_outside: bool = True) -> DataFrame:
     """Place ``moment`` in its rule's daily window, in fractions of a day.
 
     hr_from_start = (t - start_s) / 86400 (0 without a start), hr_to_end =
     (end_s - t) / 86400 (0 without an end; a midnight end of 0 gives a negative
-    value) and hr = whole hour / 24. Rows with a negative distance are dropped.
+    value) and hr = whole hour / 24. Rows with a negative distance are dropped, unless
+    ``drop_outside`` is false, as for rows that are all to be scored.
     """
     t = seconds_of_day(F.col(moment))
-    return (df.withColumn("hr_from_start",
+    placed = (df.withColumn("hr_from_start",
                           F.coalesce((t - F.col("start_s")) / 3600.0 / 24.0, F.lit(0.0)))
             .withColumn("hr_to_end", F.coalesce((F.col("end_s") - t) / 3600.0 / 24.0, F.lit(0.0)))
-            .withColumn("hr", F.hour(F.col(moment)) / 24.0)
-            .where((F.col("hr_from_start") >= 0) & (F.col("hr_to_end") >= 0)))
+            .withColumn("hr", F.hour(F.col(moment)) / 24.0))
+    if not drop_outside:
+        return placed
+    return placed.where((F.col("hr_from_start") >= 0) & (F.col("hr_to_end") >= 0))
 
 
 def bernoulli_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42,

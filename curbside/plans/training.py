@@ -67,9 +67,13 @@ def draw_training_sample(spark: SparkSession, tables_dir: str, fraction: float =
 
 
 def observations(feature_table: DataFrame, bay_vectors: DataFrame, split: str) -> DataFrame:
-    """Assembled observations of one split, the moment being the arrival time."""
+    """Assembled observations of one split, the moment being the arrival time.
+
+    Training leaves out moments outside their rule's window; every test row is kept to be scored.
+    """
     rows = feature_table.where(F.col("split") == split)
-    rows = features.window_position(features.impute_and_scale(rows), "arrival_time")
+    rows = features.window_position(features.impute_and_scale(rows), "arrival_time",
+                                    drop_outside=split == "train")
     rows = features.attach_embeddings(rows, bay_vectors)
     return policy.assemble_observations(rows)
 

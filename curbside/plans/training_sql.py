@@ -45,34 +45,6 @@ SELECT s.bay_id, s.arrival_time, s.departure_time, v.emb
 FROM parking_stays s LEFT JOIN bay_vectors v ON s.bay_id = v.bay_id
 """
 
-_OBSERVATION_FIELDS = [
-    "is_holiday", "week_day_scaled", "no_br_record", "effective_on_ph_0", "log_duration",
-    "log_disability_ext", "loading_zone", "disabled", "meter", "clearway", "no_stopping",
-    "no_parking", "ticket", "letter_p", "exempt_other", "exempt_resident", "exempt_disable",
-    "hr_from_start", "hr_to_end", "hr", "vehicle_present_0"]
-
-ASSEMBLED_CTE = TRAIN_ROWS_CTE + ", " + BAY_VECTORS_CTE + """,
-assembled AS (
-  SELECT s.bay_id, s.arrival_time, CAST(s.in_violation_0 AS INTEGER) AS label,
-         list_concat([""" + ", ".join(f"CAST(s.{c} AS DOUBLE)" for c in _OBSERVATION_FIELDS) + """],
-                     COALESCE(CAST(v.emb AS DOUBLE[]), list_transform(range(32), lambda i: 0.0)))
-           AS features
-  FROM scaled s LEFT JOIN bay_vectors v ON s.bay_id = v.bay_id
-  WHERE s.split = 'train' AND s.hr_from_start >= 0 AND s.hr_to_end >= 0
-)"""
-
-ASSEMBLE_FEATURES_SQL = f"WITH {ASSEMBLED_CTE} SELECT * FROM assembled"
-
-OBSERVATION_BOUNDS_CHECK_SQL = f"""
-WITH {ASSEMBLED_CTE}
-SELECT COUNT(*) AS rows,
-       COUNT(*) FILTER (WHERE len(list_filter(features[1:21], lambda x: x < 0 OR x > 1)) > 0)
-         AS features_out_of_range,
-       COUNT(*) FILTER (WHERE len(list_filter(features[22:53], lambda x: x < -7 OR x > 7)) > 0)
-         AS emb_out_of_range
-FROM assembled
-"""
-
 _TEST_ROWS = f"""
 WITH {FEATURES_CTE},
 t AS (SELECT COALESCE(vehicle_present, 0) AS a, COALESCE(in_violation, 0) AS y

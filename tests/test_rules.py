@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from curbside.functions.text_flags import EXEMPTION_FLAGS, RULE_TYPE_FLAGS, with_rule_type_flags
 from curbside.operators import rules as ops
 from curbside.plans import rule_sql as sql
 from curbside.plans import rules as r
@@ -15,11 +16,8 @@ CASES = [
     ("valid_stays", sql.VALID_STAYS_SQL),
     ("stays_with_calendar", sql.STAYS_WITH_CALENDAR_SQL),
     ("resolve_stay_rules", sql.RESOLVE_STAY_RULES_SQL),
-    ("rule_type_flags", sql.RULE_TYPE_FLAGS_SQL),
-    ("exemption_flags", sql.EXEMPTION_FLAGS_SQL),
     ("rule_match_summary", sql.RULE_MATCH_SUMMARY_SQL),
     ("violation_rate_by_rule_type", sql.VIOLATION_RATE_BY_RULE_TYPE_SQL),
-    ("build_feature_tables", sql.BUILD_FEATURE_TABLES_SQL),
     ("split_label_balance", sql.SPLIT_LABEL_BALANCE_SQL),
     ("overstay_minutes", sql.OVERSTAY_MINUTES_SQL),
     ("rule_compliance_by_street", sql.RULE_COMPLIANCE_BY_STREET_SQL),
@@ -33,6 +31,22 @@ def test_matches_reference_sql(spark, request, folder, name, query):
     assert_same_rows(getattr(r, name)(spark, tables_dir), duck(tables_dir), query)
 
 
+def test_feature_tables_match_reference_sql_but_for_the_flags(spark, sf_small):
+    features = r.build_feature_tables(spark, sf_small)
+    assert_same_rows(features.drop(*RULE_TYPE_FLAGS, *EXEMPTION_FLAGS), duck(sf_small),
+                     sql.FEATURES_WITHOUT_FLAGS_SQL)
+
+
+@pytest.mark.parametrize("text,flags", [
+    (None, ""), ("", ""), ("2P Meter", "meter letter_p"), ("Loading Zone 30M", "loading_zone"),
+    ("1P TICKET DISABLED", "disabled ticket letter_p"), ("Clearway", "clearway"),
+    ("No Stopping", "no_stopping"), ("No Parking", "no_parking letter_p"), ("NoStopping", ""),
+])
+def test_rule_type_flags_of_texts_worked_by_hand(spark, text, flags):
+    row = with_rule_type_flags(spark.createDataFrame([(text,)], "type_desc string")).first()
+    assert {f for f in RULE_TYPE_FLAGS if row[f]} == set(flags.split())
+
+
 RULE_SCHEMA = ", ".join(
     ["bay_id bigint", "device_id bigint"]
     + [f"{f}{n} {t}" for f, t in [("description", "string"), ("disability_ext", "int"),

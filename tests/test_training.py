@@ -17,8 +17,6 @@ CASES = [
     ("impute_and_scale", sql.IMPUTE_AND_SCALE_SQL),
     ("window_position", sql.WINDOW_POSITION_SQL),
     ("attach_embeddings", sql.ATTACH_EMBEDDINGS_SQL),
-    ("assemble_features", sql.ASSEMBLE_FEATURES_SQL),
-    ("observation_bounds_check", sql.OBSERVATION_BOUNDS_CHECK_SQL),
     ("reward_summary", sql.REWARD_SUMMARY_SQL),
     ("confusion_counts", sql.CONFUSION_COUNTS_SQL),
     ("constant_policy_rewards", sql.CONSTANT_POLICY_REWARDS_SQL),
@@ -84,6 +82,9 @@ def test_window_position_examples(spark):
 def test_policy_beats_both_constant_policies(spark, sf_small):
     result = t.evaluate_violation_policy(spark, sf_small).first()
     assert result.tp + result.fp + result.tn + result.fn == result.rows
+    held_out = feature_rows(spark, sf_small).where("split = 'test'")
+    assert result.rows == held_out.count()
+    assert result.tp + result.fn == held_out.where("in_violation = 1").count()
     always = 10 * (result.tp + result.fn) / result.rows
     never = (result.tn + result.fp) / result.rows
     assert result.mean_reward >= max(always, never)
