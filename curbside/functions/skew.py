@@ -13,7 +13,7 @@ aggregations often is not. This join splits hot keys itself:
    its values, and each dimension row of a hot key is repeated once per salt;
 4. the join runs on (key, salt), so a hot key's rows spread over fan-out tasks.
 
-Cold keys keep salt 0 and are joined as before. ``join_dimension`` first
+Cold keys keep salt 0 and are joined as before; rows with a NULL key take any salt. ``join_dimension`` first
 counts the dimension: under a row bound it is broadcast (no fact row moves,
 so skew cannot matter); above it the join spreads hot keys as described.
 """
@@ -24,6 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Rows without a key match nothing; they spread over so many join keys.
+NULL_SALTS = 10_000
+
+
 def _keys(key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
@@ -47,10 +51,14 @@ def join_spreading_hot_keys(fact: DataFrame, dim: DataFrame, key, how: str = "le
     """
     keys = _keys(key)
     hot = F.broadcast(hot_keys(fact, keys, rows_per_task))
-    salt_of_row = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.col("_fanout"))
+    row = F.xxhash64(*[F.col(c) for c in fact.columns])
+    no_key = F.lit(False)
+    for k in keys:
+        no_key = no_key | F.col(k).isNull()
     salted_fact = (fact.join(hot, keys, "left")
-                   .withColumn("_salt", F.when(F.col("_fanout").isNull(), F.lit(0))
-                               .otherwise(salt_of_row).cast("int"))
+                   .withColumn("_salt", F.when(no_key, F.pmod(row, F.lit(NULL_SALTS)))
+                               .when(F.col("_fanout").isNull(), F.lit(0))
+                               .otherwise(F.pmod(row, F.col("_fanout"))).cast("int"))
                    .drop("_fanout"))
     salted_dim = (dim.join(hot, keys, "left")
                   .withColumn("_salt", F.explode(F.sequence(
