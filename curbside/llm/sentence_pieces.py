@@ -38,7 +38,7 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 PIECE_COST = 8.0  # of each piece beside its rank, so that fewer and longer pieces win
 MAX_UNIT_BYTES = 512
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 
 
 @dataclass(frozen=True)

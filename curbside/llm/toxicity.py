@@ -77,11 +77,11 @@ def _bags(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         parts = [ngrams.hashed(text, offsets, size, BITS) for size in SIZES]
         for a, b in zip(offsets, offsets[1:]):
             found, n = np.unique(np.concatenate([h[a:b][there[a:b]] for h, there in parts]), return_counts=True)
-            rows.append(np.full(len(found), row))
-            buckets.append(found)
-            shares.append(n / max(1, n.sum()))
+            rows.append(np.full(len(found), row, np.int32))
+            buckets.append(found.astype(np.int32))
+            shares.append((n / max(1, n.sum())).astype(np.float32))
             row += 1
-    return np.concatenate(rows), np.concatenate(buckets), np.concatenate(shares).astype(np.float32)
+    return np.concatenate(rows), np.concatenate(buckets), np.concatenate(shares)
 
 
 def fit(texts: list[str], toxic: np.ndarray, prior: float, how: Training = Training()) -> ToxicityModel:
@@ -90,7 +90,7 @@ def fit(texts: list[str], toxic: np.ndarray, prior: float, how: Training = Train
     documents = np.bincount(buckets, minlength=1 << BITS)
     kept = np.flatnonzero(documents >= how.min_documents)
     known = documents[buckets] >= how.min_documents
-    rows, grams, shares = rows[known], np.searchsorted(kept, buckets[known]), shares[known]
+    rows, grams, shares = rows[known], np.searchsorted(kept, buckets[known]).astype(np.int32), shares[known]
     log_prior = np.log(prior / (1 - prior))
     if not len(rows):
         return ToxicityModel(np.zeros(1 << BITS, np.float32), float(log_prior))
