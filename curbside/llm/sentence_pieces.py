@@ -1,17 +1,23 @@
 """Encode texts to SentencePiece ids and decode them, with a relational word lattice.
 
-A piece never reaches over the start of a run of spaces, so a text is cut there into
-units (a word with the spaces before it), and each distinct unit is segmented once for the whole corpus:
+A text is cut into units wherever no piece holds the two neighbouring characters side by side, which no
+segmentation can reach over: before spaces, around digits and signs. Each distinct unit is
+segmented once for the whole corpus:
 
 1. every substring of a unit up to the longest piece's length is exploded into a row;
 2. an equi-join with the piece table (broadcast: its size is that of the vocabulary) leaves the lattice's edges;
 3. edges are grouped by unit, and a higher-order ``aggregate`` folds them in order of their
    end into the path with the highest sum of piece scores (Viterbi).
 
-Texts and the ids of their units then meet in blocks of a few MB. The ids are those of SentencePiece's unigram
-segmentation with the model's pieces and scores. A model trained by pair merging ranks its pieces instead of scoring
-them; a rank becomes a log probability by Zipf's law. Such a model's ids decode to the text just as well, and common words
-come out as the library's merging cuts them, but rare words may be cut at other places.
+Texts are not shuffled. Each chunk of a few MB becomes its distinct units and a compressed sequence of
+their ranks. The units are dealt by hash into buckets, where each meets its path once, and the paths of a chunk come
+back to its sequence. The chunk is named by a hash of its content, so a repeated task names it alike; the documents must
+come in the same order each time they are read, as from a table, else encoding stops with an error.
+
+The ids are those of SentencePiece's unigram segmentation with the model's pieces and scores. A model trained by pair
+merging ranks its pieces instead of scoring them; a rank becomes a log probability by Zipf's law. Such a model's ids
+decode to the text just as well, and common words come out as the library's merging cuts them, but rare words may be cut
+at other places.
 
 Defined results: a null or empty text has no ids and decodes to an empty one; a character without a piece becomes its
 UTF-8 byte pieces; the sign that marks spaces in pieces decodes to a space, also where the text had
@@ -22,12 +28,15 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +47,8 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 PIECE_COST = 8.0  # of each piece beside its rank, so that fewer and longer pieces win
 MAX_UNIT_BYTES = 512
-BLOCK_BYTES = 4_000_000
+CHUNK_BYTES = 8_000_000
+BUCKET_BYTES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -59,6 +69,16 @@ class Pieces:
     def unknown_score(self) -> float:
         return min(s for _, _, s in self.rows) - UNKNOWN_PENALTY
 
+    @cached_property
+    def joined(self) -> np.ndarray:
+        """Whether any piece may reach over the place between two bytes."""
+        found = np.zeros((256, 256), dtype=bool)
+        found[:, 0x80:0xC0] = True  # inside a character
+        for piece, _, _ in self.rows:
+            data = np.frombuffer(piece.replace(SPACE, " ").encode(), np.uint8)
+            found[data[:-1], data[1:]] = True
+        return found
+
 
 @lru_cache(maxsize=2)
 def load_pieces(path: str) -> Pieces:
@@ -82,48 +102,91 @@ def load_pieces(path: str) -> Pieces:
     return Pieces(rows, byte_ids, np.frombuffer(b"".join(surface), np.uint8), np.cumsum(sizes) - sizes, sizes)
 
 
-def cut_units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The units of all texts, and the number of units before each text."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+@dataclass(frozen=True)
+class Chunk:
+    """Consecutive texts as ranks of their distinct units, the most frequent first."""
+
+    name: int
+    ids: pa.Array
+    sizes: np.ndarray  # units of each text
+    ranks: np.ndarray
+    units: pa.Array
+    buckets: np.ndarray  # of each distinct unit
+
+
+def cut(data: np.ndarray, offsets: np.ndarray, joined: np.ndarray) -> np.ndarray:
+    """Starts of the units of texts that lie one after the other, and the end of the last."""
+    edge = np.ones(len(data) + 1, dtype=bool)
+    for k in range(0, len(data) - 1, 1 << 18):  # in parts, as an index takes eight bytes each
+        after = data[k + 1:k + 1 + (1 << 18)]
+        edge[k + 1:k + 1 + len(after)] = ~joined[data[k:k + len(after)], after]
+    edge[offsets] = True
+    starts = np.flatnonzero(edge)
+    for k in np.flatnonzero(np.diff(starts) > MAX_UNIT_BYTES):
+        for at in range(starts[k] + MAX_UNIT_BYTES, starts[k + 1], MAX_UNIT_BYTES):
+            while at < starts[k + 1] and data[at] & 0xC0 == 0x80:  # inside a character
+                at += 1
+            edge[at] = True
+    return np.flatnonzero(edge)
+
+
+def chunks(batches: Iterator[pa.RecordBatch], pieces: Pieces, n_buckets: int) -> Iterator[Chunk]:
+    """The chunks of (id, text) rows."""
     lead, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
-    led = pc.if_else(pc.equal(texts, nothing), nothing, pc.binary_join_element_wise(lead, texts, nothing))
-    units, counts = [pa.array([], pa.large_string())], [np.zeros(1, np.int64)]
-    before = 0
-    for data, offsets in tb.pieces(led, BLOCK_BYTES):
-        cut = np.zeros(len(data) + 1, dtype=bool)
-        cut[1:-1] = (data[1:] == 0x20) & (data[:-1] != 0x20)
-        cut[offsets] = True
-        starts = np.flatnonzero(cut)
-        for k in np.flatnonzero(np.diff(starts) > MAX_UNIT_BYTES):
-            for at in range(starts[k] + MAX_UNIT_BYTES, starts[k + 1], MAX_UNIT_BYTES):
-                while at < starts[k + 1] and data[at] & 0xC0 == 0x80:  # inside a character
-                    at += 1
-                cut[at] = True
-        starts = np.flatnonzero(cut[:-1])
-        units.append(pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data))),
-                                                      pa.py_buffer(data)))
-        counts.append(before + np.searchsorted(starts, offsets[1:]))
-        before += len(starts)
-    return pa.concat_arrays(units), np.concatenate(counts)
+    for batch in batches:
+        texts = batch.column(1).cast(pa.large_string()).fill_null("")
+        first = 0
+        for _, offsets in tb.pieces(texts, CHUNK_BYTES):
+            ids, own = (column.slice(first, len(offsets) - 1) for column in (batch.column(0), texts))
+            first += len(ids)
+            led = pc.if_else(pc.equal(own, nothing), nothing, pc.binary_join_element_wise(lead, own, nothing))
+            data, offsets = next(tb.pieces(led, 1 << 60))
+            name = xxhash.xxh64(np.ascontiguousarray(data))
+            name.update(offsets.tobytes())
+            name.update(repr(ids.to_pylist()).encode())
+            starts = cut(data, offsets, pieces.joined) if len(data) else np.zeros(1, np.int64)
+            units = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int64)),
+                                                     pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode()
+            found = units.indices.to_numpy()
+            order = np.argsort(-np.bincount(found, minlength=len(units.dictionary)), kind="stable")
+            rank = np.empty(len(order), np.int32)
+            rank[order] = np.arange(len(order))
+            distinct = units.dictionary.take(pa.array(order))
+            buckets = np.zeros(0, np.int32)
+            if len(distinct):
+                flat, ends = next(tb.pieces(distinct, len(data) + 1))
+                buckets = (tb.span_hashes(flat, ends[:-1], ends[1:]) % np.uint64(n_buckets)).astype(np.int32)
+            yield Chunk(int(np.uint64(name.intdigest()).astype(np.int64)), ids,
+                        np.diff(np.searchsorted(starts, offsets)), rank[found], distinct, buckets)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Small integers, compressed byte by byte of their places."""
+    return zstandard.compress(values.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<i4").reshape(-1)
 
 
 def segment(units: DataFrame, pieces: Pieces) -> DataFrame:
-    """(unit, path): the best segmentation of each distinct unit.
+    """(bucket, unit, path): the best segmentation of each distinct unit; a unit has one bucket.
 
     A path holds piece ids, and for a character without a piece its negative code point less one.
     """
     table = F.broadcast(units.sparkSession.createDataFrame(pieces.rows, "piece string, piece_id int, score double"))
     marked = units.withColumn("marked", F.replace("unit", F.lit(" "), F.lit(SPACE)))
-    parts = (marked.select("unit", "marked", F.explode(F.expr("sequence(0, length(marked) - 1)")).alias("start"))
-             .select("unit", "marked", "start", F.explode(
-                 F.expr(f"sequence(1, least({pieces.longest}, length(marked) - start))")).alias("size"))
-             .select("unit", "start", "size", F.expr("substring(marked, start + 1, size)").alias("piece")))
+    rest = (marked.select("bucket", "unit", "marked", F.explode(F.expr("sequence(0, length(marked) - 1)")).alias("start"))
+            .select("bucket", "unit", "start", F.expr(f"substring(marked, start + 1, {pieces.longest})").alias("rest")))
+    parts = (rest.select("bucket", "unit", "start", "rest", F.explode(F.expr("sequence(1, length(rest))")).alias("size"))
+             .select("bucket", "unit", "start", "size", F.expr("substring(rest, 1, size)").alias("piece")))
     edges = (parts.join(table, "piece", "left").where(F.col("piece_id").isNotNull() | (F.col("size") == 1))
-             .select("unit", F.struct(
+             .select("bucket", "unit", F.struct(
                  (F.col("start") + F.col("size")).alias("end"), "start",
                  F.coalesce("score", F.lit(pieces.unknown_score)).alias("score"),
                  F.coalesce("piece_id", -F.ascii("piece") - 1).alias("id")).alias("edge")))
-    lattice = edges.groupBy("unit").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    lattice = edges.groupBy("bucket", "unit").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     # best[i] is the best path to the i-th character; edges come by end, so only the last one can still change
     best = """aggregate(edges, array(struct(0D AS score, CAST(array() AS array<int>) AS path)), (best, e) ->
         CASE WHEN size(best) = e.end THEN concat(best, array(struct(
@@ -131,59 +194,96 @@ def segment(units: DataFrame, pieces: Pieces) -> DataFrame:
              WHEN best[e.start].score + e.score > best[e.end].score THEN concat(slice(best, 1, e.end), array(struct(
                  best[e.start].score + e.score AS score, concat(best[e.start].path, array(e.id)) AS path)))
              ELSE best END, best -> element_at(best, -1).path)"""
-    return lattice.select("unit", F.expr(best).alias("path"))
+    return lattice.select("bucket", "unit", F.expr(best).alias("path"))
 
 
-def assemble(texts: pa.Array, units: pa.Array, paths: pa.Array, pieces: Pieces) -> pa.Array:
-    """The ids of each text, from the paths of all its units."""
-    own, counts = cut_units(texts)
-    flat = paths.values.to_numpy().astype(np.int32)
-    ends = paths.offsets.to_numpy().astype(np.int64)
-    starts, sizes = ends[:-1] - ends[0], np.diff(ends)
-    flat = flat[:] if not ends[0] else flat[ends[0]:]
+def spell_out(paths: pa.Array, pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of all paths with their starts and sizes, and byte pieces for characters without a piece."""
+    flat, sizes = paths.flatten().to_numpy().astype(np.int32), pc.list_value_length(paths).to_numpy().astype(np.int64)
+    width = np.ones(len(flat), np.int64)
     unknown = np.flatnonzero(flat < 0)
-    if len(unknown):  # replace each by the pieces of its bytes
-        spelt = [pieces.byte_ids[list(chr(-int(flat[i]) - 1).encode())] for i in unknown]
-        width = np.ones(len(flat), np.int64)
-        width[unknown] = [len(s) for s in spelt]
-        place = np.concatenate([[0], np.cumsum(width)])
-        wide = np.repeat(flat, width)
-        for i, s in zip(unknown, spelt):
-            wide[place[i]:place[i + 1]] = s
-        flat, sizes = wide, place[starts + sizes] - place[starts]
-        starts = place[starts]
-    picks = pc.index_in(own, value_set=units.cast(pa.large_string())).to_numpy(zero_copy_only=False)
-    ids = tb.gather(flat, starts, sizes, picks.astype(np.int64))
-    before = np.concatenate([[0], np.cumsum(sizes[picks.astype(np.int64)])]) if len(picks) else np.zeros(1, np.int64)
-    return pa.ListArray.from_arrays(pa.array(before[counts].astype(np.int32)), pa.array(ids, pa.int32()))
+    spelt = [pieces.byte_ids[list(chr(-int(flat[i]) - 1).encode())] for i in unknown]
+    width[unknown] = [len(s) for s in spelt]
+    place = np.concatenate([[0], np.cumsum(width)])
+    wide = np.repeat(flat, width)
+    for i, s in zip(unknown, spelt):
+        wide[place[i]:place[i + 1]] = s
+    ends = np.cumsum(sizes)
+    return wide, place[ends - sizes], place[ends] - place[ends - sizes]
 
 
 def encode(documents: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, ids) of every document."""
     pieces = load_pieces(model_path)
-    rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-size // BLOCK_BYTES) or 1
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
+    n_buckets = math.ceil((size / BUCKET_BYTES) ** 0.7) or 1  # distinct words grow more slowly than texts
 
     def units_of(batches):
+        for chunk in chunks(batches, pieces, n_buckets):
+            order = np.argsort(chunk.buckets, kind="stable")
+            found, starts = np.unique(chunk.buckets[order], return_index=True)
+            units = pa.ListArray.from_arrays(pa.array(np.append(starts, len(order)).astype(np.int32)),
+                                             chunk.units.take(pa.array(order)).cast(pa.string()))
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array([chunk.name] * len(found), pa.int64()),
+                                              units], names=["bucket", "chunk", "units"])
+
+    def sequences_of(batches):
+        for chunk in chunks(batches, pieces, n_buckets):
+            yield pa.RecordBatch.from_pylist([{
+                "chunk": chunk.name, "doc_ids": chunk.ids.to_pylist(), "sizes": packed(chunk.sizes),
+                "ranks": packed(chunk.ranks), "buckets": packed(chunk.buckets)}], schema=pa.schema([
+                    ("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.binary()),
+                    ("ranks", pa.binary()), ("buckets", pa.binary())]))
+
+    def distinct_of(batches):
         for batch in batches:
-            block = batch.column("block").to_numpy()
-            for b in np.unique(block):
-                own = cut_units(batch.column("text").filter(pa.array(block == b)))[0].unique()
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), b, np.int32)), own.cast(pa.string())],
-                                                 names=["block", "unit"])
-
-    def join(key, left: pa.Table, right: pa.Table) -> pa.Table:
-        texts = left["text"].combine_chunks()
-        ids = assemble(texts, right["unit"].combine_chunks(), right["path"].combine_chunks(), pieces)
-        return pa.table({"id": left["id"], "ids": ids})
-
-    dealt = rows.repartition("block")
-    # All columns go in, as below, so that both uses share one shuffle of the texts.
-    used = dealt.mapInArrow(units_of, "block int, unit string").distinct()
-    paths = used.join(segment(used.select("unit").distinct(), pieces), "unit")
-    return dealt.groupBy("block").cogroup(paths.groupBy("block")).applyInArrow(join, "id bigint, ids array<int>")
+            units, rows = batch.column("units").flatten(), pc.list_parent_indices(batch.column("units"))
+            both = pa.table({"bucket": batch.column("bucket").take(rows), "unit": units})
+            yield from both.group_by(["bucket", "unit"]).aggregate([]).to_batches()
+
+    def look_up(key, held: pa.Table, found: pa.Table) -> pa.Table:
+        flat, starts, sizes = spell_out(found["path"].combine_chunks(), pieces)
+        known = found["unit"].combine_chunks()
+        lists = held["units"].combine_chunks()
+        picks = pc.index_in(lists.flatten(), value_set=known).to_numpy(zero_copy_only=False).astype(np.int64)
+        ends = np.cumsum(pc.list_value_length(lists).to_numpy())
+        own = np.split(picks, ends[:-1])
+        return pa.table({"chunk": held["chunk"], "bucket": held["bucket"],
+                         "sizes": pa.array([packed(sizes[p]) for p in own], pa.binary()),
+                         "ids": pa.array([packed(tb.gather(flat, starts, sizes, p)) for p in own], pa.binary())})
+
+    def join(key, sequences: pa.Table, paths: pa.Table) -> pa.Table:
+        of_bucket = {r["bucket"]: r for r in paths.to_pylist()}  # equal chunks bring equal paths
+        parts = [of_bucket[b] for b in sorted(of_bucket)]
+        none = [np.zeros(0, np.int32)]
+        flat = np.concatenate([unpacked(p["ids"]) for p in parts] or none)
+        path_sizes = np.concatenate([unpacked(p["sizes"]) for p in parts] or none).astype(np.int64)
+        out = []
+        for row in sequences.to_pylist():
+            order = np.argsort(unpacked(row["buckets"]), kind="stable")
+            if len(order) != len(path_sizes):
+                raise ValueError("the documents came in another order when read again; encode a stored table")
+            sizes, starts = np.empty_like(path_sizes), np.empty_like(path_sizes)
+            sizes[order], starts[order] = path_sizes, np.cumsum(path_sizes) - path_sizes
+            ranks = unpacked(row["ranks"])
+            before = np.concatenate([[0], np.cumsum(sizes[ranks])])
+            ends = before[np.concatenate([[0], np.cumsum(unpacked(row["sizes"]))])]
+            ids = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)),
+                                           pa.array(np.concatenate([tb.gather(flat, starts, sizes, part)
+                                                                    for part in np.array_split(ranks, 16)]), pa.int32()))
+            out.append(pa.table({"id": pa.array(row["doc_ids"], pa.int64()), "ids": ids}))
+        return pa.concat_tables(out) if out else pa.table({"id": pa.array([], pa.int64()),
+                                                           "ids": pa.array([], pa.list_(pa.int32()))})
+
+    held = rows.mapInArrow(units_of, "bucket int, chunk bigint, units array<string>").repartition(n_buckets, "bucket")
+    # All columns go in, so that both uses share one shuffle.
+    distinct = held.mapInArrow(distinct_of, "bucket int, unit string").repartition(n_buckets, "bucket").distinct()
+    paths = held.groupBy("bucket").cogroup(segment(distinct, pieces).groupBy("bucket")).applyInArrow(
+        look_up, "chunk bigint, bucket int, sizes binary, ids binary")
+    sequences = rows.mapInArrow(
+        sequences_of, "chunk bigint, doc_ids array<bigint>, sizes binary, ranks binary, buckets binary")
+    return sequences.groupBy("chunk").cogroup(paths.groupBy("chunk")).applyInArrow(join, "id bigint, ids array<int>")
 
 
 def with_decoded(encoded: DataFrame, model_path: str, into: str = "text", ids_col: str = "ids") -> DataFrame:
