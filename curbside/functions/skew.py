@@ -14,7 +14,7 @@ aggregations often is not. This join splits hot keys itself:
 4. the join runs on (key, salt), so a hot key's rows spread over fan-out tasks.
 
 Cold keys keep salt 0 and are joined as before; rows with a NULL key take any salt. ``join_dimension`` first
-counts the dimension: under a row bound it is broadcast (no fact row moves,
+measures the dimension: under a bound in bytes it is broadcast (no fact row moves,
 so skew cannot matter); above it the join spreads hot keys as described.
 """
 
@@ -67,21 +67,25 @@ def join_spreading_hot_keys(fact: DataFrame, dim: DataFrame, key, how: str = "le
     return salted_fact.join(salted_dim, [*keys, "_salt"], how).drop("_salt")
 
 
-# Dimensions up to this many rows are broadcast; one row per bay or node is
-# at most a few hundred bytes, so this bound keeps a broadcast near 100 MB.
-MAX_BROADCAST_ROWS = 250_000
+# A broadcast is held by the driver and by every executor.
+MAX_BROADCAST_BYTES = 100_000_000
+
+
+def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether the rows, written out as text with 16 bytes more each, take at most ``max_bytes``."""
+    size = df.select(F.sum(F.octet_length(F.to_json(F.struct("*"))) + F.lit(16))).first()[0]
+    return (size or 0) <= max_bytes
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key, how: str = "left",
                    rows_per_task: int = 2_000_000,
-                   max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                   max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Join a fact table to a one-row-per-key dimension, choosing the plan by its size.
 
-    Counts the dimension (one small job): a dimension of at most
-    ``max_broadcast_rows`` rows is broadcast; a larger one is joined with
-    hot keys spread over several tasks.
+    Measures the dimension (one small job): up to ``max_broadcast_bytes`` it
+    is broadcast; a larger one is joined with hot keys spread over several tasks.
     """
     keys = _keys(key)
-    if dim.count() <= max_broadcast_rows:
+    if fits_broadcast(dim, max_broadcast_bytes):
         return fact.join(F.broadcast(dim), keys, how)
     return join_spreading_hot_keys(fact, dim, keys, how, rows_per_task)

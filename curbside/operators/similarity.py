@@ -8,11 +8,9 @@
   multiplies the two blocks as numpy matrices and keeps only the top k per
   row. Work is all-pairs by definition, but no pair is ever materialised as
   a row and no task holds more than two blocks.
-* ``approx_nearest_bays``: random-hyperplane LSH. Bays sharing a band
-  signature share a bucket; buckets larger than a bound are split further,
-  and inside a bucket each bay is paired only with its next few members
-  along a random direction, so candidates stay linear in the bays. Exact
-  cosine is recomputed for each candidate pair.
+* ``approx_nearest_bays``: bays are grouped around learned centres whose number
+  grows with the root of the bays, and each bay is compared with all members of
+  its nearest few groups, by the same block products.
 """
 
 from __future__ import annotations
@@ -25,8 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curbside.functions.skew import join_dimension
 from curbside.operators.vectors import cosine, norm
+from curbside.session import shared_dir
 
 PAIR_SCHEMA = T.StructType([
     T.StructField("bay_id_1", T.LongType()), T.StructField("bay_id_2", T.LongType()),
@@ -85,14 +83,14 @@ def _block_top_k(k: int, threshold: float):
         sims[ids_a[:, None] == ids_b[None, :]] = -np.inf
         sims[~(sims > threshold)] = -np.inf
         take = min(k, sims.shape[1])
-        # Top k per row, ties to the smaller id: sort by (-similarity, id).
-        order = np.lexsort((np.broadcast_to(ids_b, sims.shape), -sims), axis=1)[:, :take]
-        rows = np.repeat(np.arange(sims.shape[0]), take)
-        cols = order.reshape(-1)
-        vals = sims[rows, cols]
-        keep = np.isfinite(vals)
-        return pd.DataFrame({"bay_id_1": ids_a[rows[keep]], "bay_id_2": ids_b[cols[keep]],
-                             "similarity": vals[keep]})
+        # Top k per row, ties to the smaller id: only values up to the k-th largest are sorted.
+        least = np.partition(sims, sims.shape[1] - take, axis=1)[:, sims.shape[1] - take]
+        rows, cols = np.nonzero((sims >= least[:, None]) & np.isfinite(sims))
+        order = np.lexsort((ids_b[cols], -sims[rows, cols], rows))
+        rows, cols = rows[order], cols[order]
+        keep = np.arange(len(rows)) - np.searchsorted(rows, rows) < take
+        rows, cols = rows[keep], cols[keep]
+        return pd.DataFrame({"bay_id_1": ids_a[rows], "bay_id_2": ids_b[cols], "similarity": sims[rows, cols]})
     return run
 
 
@@ -117,82 +115,67 @@ def all_bays_nearest(bay_vectors: DataFrame, k: int = 5, threshold: float = 0.6,
     return rank_pairs(partial, k, threshold)
 
 
-def _signatures(tables: int, bits: int, extra_bits: int, dim: int, seed: int):
-    """mapInPandas body: LSH band signatures of each vector against fixed hyperplanes."""
-    rng = np.random.default_rng(seed)
-    planes = rng.standard_normal((dim, tables * bits + extra_bits))
-    # One more direction per table orders the members of a bucket.
-    order_planes = rng.standard_normal((dim, tables))
-    weights = 1 << np.arange(bits, dtype=np.int64)
-    extra_weights = 1 << np.arange(extra_bits, dtype=np.int64)
+def _learn_centres(sample: np.ndarray, groups: int, seed: int, rounds: int = 8) -> np.ndarray:
+    """Unit vectors that the sample's directions gather around (spherical k-means)."""
+    centres = sample[np.random.default_rng(seed).permutation(len(sample))[:groups]]
+    for _ in range(rounds):
+        home = np.argmax(sample @ centres.T, axis=1)
+        sums = np.zeros_like(centres)
+        np.add.at(sums, home, sample)
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(length > 0, sums / np.maximum(length, 1e-12), centres)
+    return centres
 
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            vecs = np.vstack(pdf["emb"].to_numpy()).astype(np.float64)
-            signs = (vecs @ planes) >= 0
-            band = signs[:, :tables * bits].reshape(len(pdf), tables, bits) @ weights
-            extra = signs[:, tables * bits:] @ extra_weights
-            unit = vecs / np.linalg.norm(vecs, axis=1, keepdims=True)
-            yield pd.DataFrame({
-                "bay_id": np.repeat(pdf["bay_id"].to_numpy(), tables),
-                "table": np.tile(np.arange(tables, dtype=np.int32), len(pdf)),
-                "sig": band.reshape(-1).astype(np.int64),
-                "extra": np.repeat(extra.astype(np.int64), tables),
-                "proj": (unit @ order_planes).reshape(-1)})
-    return run
 
+def _unit_rows(emb: pd.Series) -> np.ndarray:
+    vectors = np.vstack(emb.to_numpy()).astype(np.float64)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
-SIGNATURE_SCHEMA = T.StructType([
-    T.StructField("bay_id", T.LongType()), T.StructField("table", T.IntegerType()),
-    T.StructField("sig", T.LongType()), T.StructField("extra", T.LongType()),
-    T.StructField("proj", T.DoubleType())])
 
-
-def _split_large(keyed: DataFrame, bucket: list[str], part: str, split_by, max_bucket: int) -> DataFrame:
-    """Add ``part`` so that buckets above ``max_bucket`` members spread over several parts."""
-    sizes = keyed.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_members"))
-    parts = F.ceil(F.col("_members") / F.lit(max_bucket))
-    # A big bucket is one join key with many rows: the size-checked join spreads it.
-    return (join_dimension(keyed, sizes, bucket, "inner", max_bucket)
-            .withColumn(part, F.when(parts <= 1, F.lit(0)).otherwise(F.pmod(split_by, parts)))
-            .drop("_members"))
+def _nearest_groups(centres: np.ndarray, probes: int):
+    """mapInPandas body: the ``probes`` groups nearest to each vector, its own first."""
+    def run(batches):
+        for pdf in batches:
+            for k in range(0, len(pdf), 4096):
+                part = pdf.iloc[k:k + 4096]
+                near = np.argsort(-(_unit_rows(part["emb"]) @ centres.T), axis=1, kind="stable")
+                yield part.assign(groups=list(near[:, :probes].astype(np.int32)))
+    return run
 
 
-def approx_nearest_bays(bay_vectors: DataFrame, k: int = 5, threshold: float = 0.6,
-                        tables: int = 24, bits: int = 8, max_bucket: int = 512,
-                        window: int = 32, dim: int = 32, seed: int = 42) -> DataFrame:
-    """Approximate top k neighbours above the threshold, by random-hyperplane LSH.
+def approx_nearest_bays(bay_vectors: DataFrame, k: int = 5, threshold: float = 0.6, probes: int = 12,
+                        block_size: int = 2048, sample_per_group: int = 32, seed: int = 42) -> DataFrame:
+    """Approximate top k neighbours above the threshold, with exact similarities.
 
-    Each of ``tables`` hash tables signs the vector against ``bits`` random
-    hyperplanes; bays with equal signatures in a table share a bucket. A
-    bucket with more than ``max_bucket`` members is split by 16 further
-    hyperplane bits and then, for vectors the planes cannot separate, by id.
-    Inside a bucket, members are ordered along one more random direction and
-    each becomes a candidate of its next ``window`` members, so candidates
-    grow as bays x tables x window, never as all pairs of a bucket. Exact
-    cosine is computed for every candidate pair.
+    n bays form about sqrt(n) groups around centres learned from ``sample_per_group``
+    bays a group. Each bay meets every member of the ``probes`` groups whose centres are nearest to it,
+    so the work grows as n * sqrt(n) * probes and only a neighbour in a farther group is missed. Groups
+    above ``block_size`` members or visitors are compared block by block in tasks of their own.
     """
+    spark = bay_vectors.sparkSession
+    shared_dir(spark)
     units = _unit_vectors(bay_vectors)
-    keyed = units.select("bay_id", "emb").mapInPandas(
-        _signatures(tables, bits, 16, dim, seed), SIGNATURE_SCHEMA)
-    keyed = _split_large(keyed, ["table", "sig"], "part", F.col("extra"), max_bucket)
-    keyed = _split_large(keyed, ["table", "sig", "part"], "sub", F.xxhash64("bay_id"), max_bucket)
-    bucket = ["table", "sig", "part", "sub"]
-    along = Window.partitionBy(*bucket).orderBy("proj", "bay_id")
-    following = F.array(*[F.lead("bay_id", j).over(along) for j in range(1, window + 1)])
-    forward = (keyed.select(F.col("bay_id").alias("bay_id_1"), following.alias("_next"))
-               .select("bay_id_1", F.explode("_next").alias("bay_id_2"))
-               .where(F.col("bay_id_2").isNotNull() & (F.col("bay_id_1") != F.col("bay_id_2"))))
-    pairs = (forward.unionByName(forward.select(F.col("bay_id_2").alias("bay_id_1"),
-                                                F.col("bay_id_1").alias("bay_id_2")))
-             .distinct())
-    v1 = units.select(F.col("bay_id").alias("bay_id_1"), F.col("emb").alias("e1"),
-                      F.col("len").alias("n1"))
-    v2 = units.select(F.col("bay_id").alias("bay_id_2"), F.col("emb").alias("e2"),
-                      F.col("len").alias("n2"))
-    scored = (join_dimension(join_dimension(pairs, v1, "bay_id_1", "inner"), v2, "bay_id_2", "inner")
-              .select("bay_id_1", "bay_id_2",
-                      cosine(F.col("e1"), F.col("e2"), F.col("n1"), F.col("n2")).alias("similarity")))
-    return rank_pairs(scored, k, threshold)
+    groups = math.ceil(math.sqrt(units.count()))
+    if not groups:
+        return rank_pairs(spark.createDataFrame([], PAIR_SCHEMA), k, threshold)
+    sample = units.orderBy(F.xxhash64("bay_id"), "bay_id").limit(groups * sample_per_group).select("emb").toPandas()
+    centres = _learn_centres(_unit_rows(sample["emb"]), groups, seed)
+    placed = units.mapInPandas(_nearest_groups(centres, probes),
+                               "bay_id bigint, emb array<float>, len double, groups array<int>").checkpoint()
+    members = placed.select(*[F.col(c).alias(c) for c in ("bay_id", "emb", "len")], F.col("groups")[0].alias("group"))
+    visits = placed.select("bay_id", "emb", "len", F.explode("groups").alias("group"))
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int").alias(name))
+
+    # One row per group: about the root of the number of bays.
+    sizes = F.broadcast(blocks(members, "rbs").join(blocks(visits, "lbs"), "group"))
+    left = visits.join(sizes, "group").select(
+        "bay_id", "emb", "len", "group", F.pmod(F.xxhash64("bay_id"), "lbs").cast("int").alias("lb"),
+        F.explode(F.expr("sequence(0, rbs - 1)")).alias("rb"))
+    right = members.join(sizes, "group").select(
+        "bay_id", "emb", "len", "group", F.pmod(F.xxhash64("bay_id"), "rbs").cast("int").alias("rb"),
+        F.explode(F.expr("sequence(0, lbs - 1)")).alias("lb"))
+    partial = (left.groupBy("group", "lb", "rb").cogroup(right.groupBy("group", "lb", "rb"))
+               .applyInPandas(_block_top_k(k, threshold), PAIR_SCHEMA))
+    return rank_pairs(partial, k, threshold)

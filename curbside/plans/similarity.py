@@ -113,5 +113,5 @@ def all_bays_nearest(spark: SparkSession, tables_dir: str, k: int = TOP_K,
 
 def approx_nearest_bays(spark: SparkSession, tables_dir: str, k: int = TOP_K,
                         threshold: float = THRESHOLD) -> DataFrame:
-    """Approximate k nearest bays above the threshold for every bay, by LSH."""
+    """Approximate k nearest bays above the threshold for every bay, among the nearest groups."""
     return similarity.approx_nearest_bays(bay_vectors(spark, tables_dir), k, threshold)

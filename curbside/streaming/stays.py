@@ -14,9 +14,10 @@ or double a row.
   aggregations in update mode; each batch writes the keys it changed and a
   reader keeps the newest version of each key. No watermark: a row however
   late still updates its own day.
-* ``windowed_usage_stream``: hourly windows on arrival time with a
+* ``windowed_usage_stream``: hourly windows on departure time with a
   watermark; each hour is emitted once when the watermark passes it and
-  rows arriving after that are dropped.
+  rows arriving after that are dropped. The feed delivers a stay when it has
+  ended, so the allowance runs from the departure and long stays count too.
 """
 
 from __future__ import annotations
@@ -128,11 +129,11 @@ def area_key(area: F.Column) -> F.Column:
 
 
 def hourly_area_usage(stays: DataFrame, lateness: str = "2 hours") -> DataFrame:
-    """Occupied stays per area and arrival hour, closed once the watermark passes the hour."""
-    occupied = stays.where((F.col("vehicle_present") == 1) & F.col("arrival_time").isNotNull())
-    return (occupied.withWatermark("arrival_time", lateness)
+    """Occupied stays per area and hour of departure, closed once the watermark passes the hour."""
+    occupied = stays.where((F.col("vehicle_present") == 1) & F.col("departure_time").isNotNull())
+    return (occupied.withWatermark("departure_time", lateness)
             .groupBy(area_key(F.col("area_name")).alias("area"),
-                     F.window("arrival_time", "1 hour").alias("hour"))
+                     F.window("departure_time", "1 hour").alias("hour"))
             .agg(F.count(F.lit(1)).alias("occupied"))
             .select("area", F.col("hour.start").alias("hour_start"),
                     F.col("hour.end").alias("hour_end"), "occupied"))

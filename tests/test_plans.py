@@ -102,8 +102,8 @@ def _type(col: str) -> str:
 def test_dimension_join_broadcasts_only_below_the_bound(spark):
     fact = spark.range(1000).select((F.col("id") % 10).alias("k"))
     dim = spark.range(10).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
-    small = join_dimension(fact, dim, "k", "left", max_broadcast_rows=100)
-    large = join_dimension(fact, dim, "k", "left", rows_per_task=50, max_broadcast_rows=5)
+    small = join_dimension(fact, dim, "k", "left")
+    large = join_dimension(fact, dim, "k", "left", rows_per_task=50, max_broadcast_bytes=5)
     assert "BroadcastHashJoin" in _plan(small)
     assert "_salt" in large._jdf.queryExecution().analyzed().toString()
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.select("k", "v").collect()))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from curbside.operators import similarity as ops
 from curbside.plans import similarity as s
@@ -81,16 +83,22 @@ def test_approx_recall_and_exact_scores(spark, sf_small):
     assert len(set(pairs) & set(exact)) >= 0.9 * len(exact)
 
 
-def test_approx_recall_on_clustered_vectors_with_big_buckets(spark):
-    # Made-up clustered vectors: 2000 bays around 40 centres, so buckets hold many bays.
+@pytest.mark.parametrize("bays", [2_000, 60_000])
+def test_approx_recall_does_not_fall_as_bays_grow(spark, bays):
+    # Made-up clustered vectors: 50 bays around each centre.
     rng = np.random.default_rng(3)
-    centres = rng.standard_normal((40, 32))
-    data = [(i, (centres[i % 40] + 0.5 * rng.standard_normal(32)).tolist()) for i in range(2000)]
-    vecs = _vectors(spark, data)
-    exact = {(r.bay_id_1, r.bay_id_2) for r in ops.all_bays_nearest(vecs, 5, 0.6).collect()}
-    approx = ops.approx_nearest_bays(vecs, 5, 0.6, max_bucket=64, window=8).collect()
-    pairs = {(r.bay_id_1, r.bay_id_2) for r in approx}
-    assert len(pairs) == len(approx)
+    centres = rng.standard_normal((bays // 50, 32))
+    m = (np.repeat(centres, 50, axis=0) + 0.5 * rng.standard_normal((bays, 32))).astype(np.float32)
+    frame = pd.DataFrame({"bay_id": np.arange(bays), "emb": m.tolist()})
+    vecs = spark.createDataFrame(frame, "bay_id bigint, emb array<float>").repartition(8)
+    targets = rng.permutation(bays)[:300]
+    unit = m.astype(np.float64) / np.linalg.norm(m.astype(np.float64), axis=1, keepdims=True)
+    sims = unit[targets] @ unit.T
+    sims[np.arange(len(targets)), targets] = -1
+    exact = {(int(t), int(j)) for t, row in zip(targets, sims) for j in np.argsort(-row)[:5] if row[j] > 0.6}
+    found = ops.approx_nearest_bays(vecs, 5, 0.6, block_size=500).where(F.col("bay_id_1").isin(targets.tolist())).collect()
+    pairs = {(r.bay_id_1, r.bay_id_2) for r in found}
+    assert len(pairs) == len(found)
     assert len(pairs & exact) >= 0.9 * len(exact)
 
 
