@@ -47,8 +47,8 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 PIECE_COST = 8.0  # of each piece beside its rank, so that fewer and longer pieces win
 MAX_UNIT_BYTES = 512
-CHUNK_BYTES = 8_000_000
-BUCKET_BYTES = 1_000_000
+CHUNK_BYTES = 4_000_000
+BUCKET_BYTES = 400_000
 
 
 @dataclass(frozen=True)
@@ -158,6 +158,8 @@ def chunks(batches: Iterator[pa.RecordBatch], pieces: Pieces, n_buckets: int) ->
                 buckets = (tb.span_hashes(flat, ends[:-1], ends[1:]) % np.uint64(n_buckets)).astype(np.int32)
             yield Chunk(int(np.uint64(name.intdigest()).astype(np.int64)), ids,
                         np.diff(np.searchsorted(starts, offsets)), rank[found], distinct, buckets)
+            del led, data, units, distinct, found
+            pa.default_memory_pool().release_unused()  # workers live on beside later stages
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -295,8 +297,11 @@ def with_decoded(encoded: DataFrame, model_path: str, into: str = "text", ids_co
         out = []
         for row in ids:
             found = row.values.to_numpy() if row.is_valid else np.zeros(0, np.int32)
-            out.append(tb.gather(pieces.flat, pieces.starts, pieces.sizes, found).tobytes()[1:].decode("utf-8", "replace"))
-        return pa.array(out, pa.string())
+            out.append(tb.gather(pieces.flat, pieces.starts, pieces.sizes, found).tobytes()[1:])
+        try:
+            return pa.array(out, pa.binary()).cast(pa.string())
+        except pa.ArrowInvalid:  # ids that aren't an encoded text may cut a character
+            return pa.array([text.decode("utf-8", "replace") for text in out], pa.string())
 
     return encoded.withColumn(into, decode(F.col(ids_col)))
 
