@@ -13,6 +13,9 @@ a smaller id. Strings do not cross documents and are judged on the input.
    end and where copies were edited. Only these contexts' bytes are fetched. A task sorts their suffixes, takes the
    Burrows-Wheeler transform and extends all its intervals backwards at once, one byte per round, so that common
    prefixes appear by increasing length; after ``MIN_BYTES`` rounds an interval is one repeated string.
+4. Frequent anchors. A line that very many documents hold has a context in each. Its contexts are compared in blocks of
+   ``BLOCK_CONTEXTS``. The first document of each string in a block may still follow one of another block, so these
+   strings are grouped over all blocks.
 
 Defined results: a null text is an empty one; a document without an id neither loses text nor takes it from others;
 rows with the same id count as one document and lose nothing to each other; the smallest id keeps its text whole.
@@ -24,7 +27,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.llm import textbytes as tb
@@ -34,9 +38,12 @@ MIN_BYTES = 50
 GRAM_BYTES = 20
 SORT_BYTES = 128_000  # a sort and its interval arrays then stay in the processor cache
 BUCKET_BYTES = 16_000_000
+BLOCK_CONTEXTS = 10_000  # of at most 80 bytes, whose sort takes about 100 MB
 PACKED_DDL = "bucket bigint, anchors binary, settled binary"
 PACKED = pa.schema([("bucket", pa.int64()), ("anchors", pa.binary()), ("settled", pa.binary())])
-FOUND = "anchor bigint, id bigint, low bigint, high bigint, edge boolean"
+GOES, WHOLE = -1, 0  # values of block: the bytes go; a context is compared with all others of its anchor
+FOUND = "anchor bigint, id bigint, low bigint, high bigint, block int"
+STRINGS = "string binary, id bigint, low bigint"
 
 
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -146,7 +153,11 @@ def find_anchors(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa
             yield pa.RecordBatch.from_pylist(rows, schema=PACKED)
 
 
-def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _going(id: np.ndarray, low: np.ndarray, high: np.ndarray) -> pa.RecordBatch:
+    return _batch(FOUND, np.zeros(len(id), np.int64), id, low, high, np.full(len(id), GOES, np.int32))
+
+
+def settle(batches: Iterator[pa.RecordBatch], block_contexts: int = BLOCK_CONTEXTS) -> Iterator[pa.RecordBatch]:
     """What goes because an earlier document has the same context, and the contexts whose bytes are needed.
 
     Rows come sorted by bucket; each bucket is sorted by anchor, context and id.
@@ -162,15 +173,19 @@ def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(new_anchor)
         shared = np.minimum.reduceat(id, starts) != np.maximum.reduceat(id, starts)
         edge = (shared & (np.bincount(of_anchor[new_context]) > 1))[of_anchor] & ~later
+        n = np.add.reduceat(edge, starts, dtype=np.int64)
+        place = np.cumsum(edge) - 1 - (np.cumsum(n) - n)[of_anchor]
+        block = np.where(n[of_anchor] > block_contexts, place // block_contexts + 1, WHOLE)
+        block[later] = GOES
         out = later | edge
-        return _batch(FOUND, anchor[out], id[out], low[out], (low + size)[out], edge[out])
+        return _batch(FOUND, anchor[out], id[out], low[out], (low + size)[out], block[out].astype(np.int32))
 
     current, held = None, []
     for batch in batches:
         for bucket, packed, settled in zip(*batch.columns):
             if settled.is_valid:
                 id, low, high = np.frombuffer(settled.as_buffer(), "<i8").reshape(3, -1)
-                yield _batch(FOUND, np.zeros(len(id), np.int64), id, low, high, np.zeros(len(id), dtype=bool))
+                yield _going(id, low, high)
                 continue
             if bucket.as_py() != current and held:
                 yield settled_bucket(held)
@@ -192,11 +207,11 @@ def cut_contexts(batches: Iterator[pa.RecordBatch], id_col: str, text_col: str,
                 continue
             data = (text.as_py() or "").encode()
             rows = contexts.values
-            anchor, low, high = (rows.field(k).to_numpy() for k in range(3))
+            anchor, block, low, high = (rows.field(k).to_numpy() for k in range(4))
             yield pa.RecordBatch.from_arrays([
-                pa.array(anchor), pa.array(np.full(len(low), id.as_py())), pa.array(low),
+                pa.array(anchor), pa.array(block), pa.array(np.full(len(low), id.as_py())), pa.array(low),
                 pa.array([data[a:b] for a, b in zip(low.tolist(), high.tolist())], pa.binary())],
-                names=["anchor", "id", "low", "bytes"])
+                names=["anchor", "block", "id", "low", "bytes"])
 
 
 def repeated_strings(text: np.ndarray, size: int) -> np.ndarray:
@@ -228,8 +243,10 @@ def repeated_strings(text: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def shared_parts(ids: np.ndarray, lows: np.ndarray, contexts: list[bytes], size: int = MIN_BYTES):
-    """(id, low, high) of the contexts' parts that documents with smaller ids share."""
+def compared(rows: pa.Table, size: int = MIN_BYTES):
+    """(bytes of all contexts, and of each string in them its place, id, position in the document, context and whether a
+    smaller id has it too)."""
+    ids, lows, contexts = rows["id"].to_numpy(), rows["low"].to_numpy(), rows["bytes"].to_pylist()
     text = np.frombuffer(b"\0".join(contexts) + b"\0", np.uint8)
     lengths = np.fromiter(map(len, contexts), np.int64, len(contexts))
     heads = np.cumsum(lengths + 1) - lengths - 1
@@ -239,53 +256,68 @@ def shared_parts(ids: np.ndarray, lows: np.ndarray, contexts: list[bytes], size:
     place = heads[owner] + np.arange(len(owner)) - (np.cumsum(n) - n)[owner]
     least = np.full(int(same.max()) + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, same[place], ids[owner])
-    gone = ids[owner] > least[same[place]]
-    at = place[gone] - heads[owner[gone]] + lows[owner[gone]]
-    low, high, who = _joined(at, at + size, owner[gone])
-    return ids[who], low, high
+    return text, place, ids[owner], place - heads[owner] + lows[owner], owner, ids[owner] > least[same[place]]
 
 
-def compare_contexts(batches: Iterator[pa.RecordBatch], sort_bytes: int = SORT_BYTES) -> Iterator[pa.RecordBatch]:
-    """Compare the contexts of each anchor; rows come sorted by anchor, and many anchors share a sort."""
+def whole_groups(batches: Iterator[pa.RecordBatch], sort_bytes: int = SORT_BYTES) -> Iterator[pa.Table]:
+    """Contexts to compare in one sort: many anchors, or one block. Rows come sorted by anchor and block."""
     held: list[pa.RecordBatch] = []
-
-    def compared(rows: pa.Table) -> pa.RecordBatch:
-        anchor, id, low = (rows.column(k).to_numpy() for k in range(3))
-        id, low, high = shared_parts(id, low, rows.column(3).to_pylist())
-        return _batch(FOUND, np.zeros(len(id), np.int64), id, low, high, np.zeros(len(id), dtype=bool))
-
     for batch in batches:
+        if not len(batch):
+            continue
         held.append(batch)
         if sum(b.nbytes for b in held) < sort_bytes:
             continue
         rows = pa.Table.from_batches(held)
-        anchor = rows.column(0).to_numpy()
-        bounds = np.append(np.flatnonzero(np.diff(anchor)) + 1, len(anchor))
+        anchor, block = rows["anchor"].to_numpy(), rows["block"].to_numpy()
+        bounds = np.append(np.flatnonzero((np.diff(anchor) != 0) | (np.diff(block) != 0)) + 1, len(anchor))
         done, per_row = 0, max(1, rows.nbytes // len(anchor))
         while (end := bounds[min(np.searchsorted(bounds, done + sort_bytes // per_row), len(bounds) - 1)]) < len(anchor):
-            yield compared(rows.slice(done, end - done))
+            yield rows.slice(done, end - done)
             done = int(end)
         held = rows.slice(done).to_batches()
     if held:
-        yield compared(pa.Table.from_batches(held))
+        yield pa.Table.from_batches(held)
+
+
+def compare_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The contexts' parts that go because a smaller id has them in the same anchor and block."""
+    for rows in whole_groups(batches):
+        _, _, id, at, owner, gone = compared(rows)
+        low, high, who = _joined(at[gone], at[gone] + MIN_BYTES, owner[gone])
+        yield _going(rows["id"].to_numpy()[who], low, high)
+
+
+def first_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each string of a block where its smallest id has it."""
+    for rows in whole_groups(batch.filter(pc.greater(batch["block"], WHOLE)) for batch in batches):
+        text, place, id, at, _, gone = compared(rows)
+        strings = np.lib.stride_tricks.sliding_window_view(text, MIN_BYTES)[place[~gone]]
+        ends = np.arange(len(strings) + 1, dtype=np.int32) * MIN_BYTES
+        yield _batch(STRINGS, pa.Array.from_buffers(pa.binary(), len(strings), [None, pa.py_buffer(ends), pa.py_buffer(strings)]),
+                     id[~gone], at[~gone])
 
 
-def repeated_spans(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def repeated_spans(documents: DataFrame, id_col: str, text_col: str, block_contexts: int = BLOCK_CONTEXTS) -> DataFrame:
     """(id, spans) of the documents that repeat earlier ones: the byte ranges that go."""
     rows = documents.select(F.col(id_col).cast("bigint"), F.col(text_col))
     size = rows.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     buckets = -(-size // BUCKET_BYTES) or 1
     found = (rows.mapInArrow(lambda it: find_anchors(it, buckets), PACKED_DDL).repartition("bucket")
-             .sortWithinPartitions("bucket").mapInArrow(settle, FOUND))
+             .sortWithinPartitions("bucket").mapInArrow(lambda it: settle(it, block_contexts), FOUND))
     key, contexts = free_name(documents, "edge_id"), free_name(documents, "contexts")
-    edges = found.where("edge").groupBy(F.col("id").alias(key)).agg(
-        F.collect_list(F.struct("anchor", "low", "high")).alias(contexts))
+    edges = found.where(F.col("block") != GOES).groupBy(F.col("id").alias(key)).agg(
+        F.collect_list(F.struct("anchor", "block", "low", "high")).alias(contexts))
     # The same left join of all columns as in remove_repeats, so that both share one shuffle of the texts.
-    compared = (documents.join(edges, F.col(id_col) == F.col(key), "left")
-                .mapInArrow(lambda it: cut_contexts(it, id_col, text_col, contexts),
-                            "anchor bigint, id bigint, low bigint, bytes binary")
-                .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare_contexts, FOUND))
-    return (found.where("not edge").union(compared).groupBy("id")
+    cut = (documents.join(edges, F.col(id_col) == F.col(key), "left")
+           .mapInArrow(lambda it: cut_contexts(it, id_col, text_col, contexts),
+                       "anchor bigint, block int, id bigint, low bigint, bytes binary")
+           .repartition("anchor", "block").sortWithinPartitions("anchor", "block"))
+    across = (cut.mapInArrow(first_strings, STRINGS)
+              .withColumn("least", F.min("id").over(Window.partitionBy("string"))).where("id > least")
+              .select("id", "low", (F.col("low") + MIN_BYTES).alias("high")))
+    spans = [frame.select("id", "low", "high") for frame in (found.where(F.col("block") == GOES), cut.mapInArrow(compare_contexts, FOUND))]
+    return (spans[0].union(spans[1]).union(across).groupBy("id")
             .agg(F.collect_list(F.struct("low", "high")).alias("spans")))
 
 

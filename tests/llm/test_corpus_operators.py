@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from curbside.llm import (contamination, language, quality, repeats, sentence_pieces, simhash, token_files, toxicity,
@@ -56,6 +57,21 @@ def test_repeated_passages_equal_brute_force(spark, docs, texts):
     assert repeats.drop_repeats(docs.limit(0)).count() == 0
 
 
+def test_contexts_of_a_frequent_line_are_compared_in_blocks(spark):
+    line = "all rights reserved by the owner of this page"
+    data = [f"{prose(12)} {line} {random.choice(WORDS[:9])} {random.choice(WORDS[:9])} {prose(12)}" for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(data)), "doc_id bigint, text string")
+
+    def kept(**options) -> dict[int, bytes]:
+        rows = repeats.repeated_spans(docs, "doc_id", "text", **options).collect()
+        return {r.id: repeats.without_spans(data[r.id].encode(), *np.array(r.spans).T)["kept"] for r in rows}
+
+    assert kept() and kept(block_contexts=7) == kept()
+    batch = pa.record_batch({"id": range(60), "text": data})
+    found = pa.Table.from_batches(repeats.settle(repeats.find_anchors(iter([batch]), 1), 7)).filter(pc.field("block") >= 0)
+    assert max(found.group_by(["anchor", "block"]).aggregate([([], "count_all")])["count_all"].to_pylist()) == 7
+
+
 def test_fingerprints_and_groups_equal_all_pairs(spark, docs, texts):
     prints = [simhash.fingerprint(t) for t in texts]
     groups = list(range(len(texts)))
