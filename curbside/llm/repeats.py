@@ -111,8 +111,9 @@ def _from_planes(data: np.ndarray, widths: list[int]) -> list[np.ndarray]:
 
 
 #: Bytes of an anchor, its context, the step to its document's id, its context's start and length. A false match of
-#: anchors only costs a comparison; a context must match in both hashes.
-WIDTHS = [6, 5, 8, 4, 1]
+#: anchors only costs a comparison. A false match of contexts would delete text, so their hash stays whole: a frequent
+#: line has millions of contexts that only this hash tells apart.
+WIDTHS = [6, 8, 8, 4, 1]
 
 
 def find_anchors(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:

@@ -72,6 +72,20 @@ def test_contexts_of_a_frequent_line_are_compared_in_blocks(spark):
     assert max(found.group_by(["anchor", "block"]).aggregate([([], "count_all")])["count_all"].to_pylist()) == 7
 
 
+def test_contexts_that_differ_in_the_high_bits_of_their_hash_stay(monkeypatch):
+    found = repeats.anchors
+
+    def high_bits_only(data, offsets):
+        at, anchor, context, *rest = found(data, offsets)
+        return at, anchor, context << np.uint64(40), *rest
+
+    monkeypatch.setattr(repeats, "anchors", high_bits_only)
+    line = "all rights reserved by the owner of this page"
+    batch = pa.record_batch({"id": range(20), "text": [f"{prose(12)} {line} {prose(12)}" for _ in range(20)]})
+    rows = pa.Table.from_batches(repeats.settle(repeats.find_anchors(iter([batch]), 1)))
+    assert len(rows) and min(rows["block"].to_pylist()) >= 0
+
+
 def test_fingerprints_and_groups_equal_all_pairs(spark, docs, texts):
     prints = [simhash.fingerprint(t) for t in texts]
     groups = list(range(len(texts)))
