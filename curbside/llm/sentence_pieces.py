@@ -9,6 +9,10 @@ segmented once for the whole corpus:
 3. edges are grouped by unit, and a higher-order ``aggregate`` folds them in order of their
    end into the path with the highest sum of piece scores (Viterbi).
 
+A unit of over ``PART_CHARS`` characters, as in scripts without spaces, has a lattice for each part of that length. The
+fold goes through them in order and takes the nodes that a piece can still begin at into the next, so the path is that of
+the whole unit. It keeps each node's last piece instead of its path, which is then followed from the end.
+
 Texts are not shuffled. Each chunk of a few MB becomes its distinct units and a compressed sequence of
 their ranks. The units are dealt by hash into buckets, where each meets its path once, and the paths of a chunk come
 back to its sequence. The chunk is named by a hash of its content, so a repeated task names it alike; the documents must
@@ -21,7 +25,7 @@ at other places.
 
 Defined results: a null or empty text has no ids and decodes to an empty one; a character without a piece becomes its
 UTF-8 byte pieces; the sign that marks spaces in pieces decodes to a space, also where the text had
-the sign itself; units over ``MAX_UNIT_BYTES`` are segmented in parts; repeated rows are each encoded.
+the sign itself; repeated rows are each encoded.
 """
 
 from __future__ import annotations
@@ -46,7 +50,7 @@ MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 PIECE_COST = 8.0  # of each piece beside its rank, so that fewer and longer pieces win
-MAX_UNIT_BYTES = 512
+PART_CHARS = 512
 CHUNK_BYTES = 4_000_000
 BUCKET_BYTES = 400_000
 
@@ -121,12 +125,6 @@ def cut(data: np.ndarray, offsets: np.ndarray, joined: np.ndarray) -> np.ndarray
         after = data[k + 1:k + 1 + (1 << 18)]
         edge[k + 1:k + 1 + len(after)] = ~joined[data[k:k + len(after)], after]
     edge[offsets] = True
-    starts = np.flatnonzero(edge)
-    for k in np.flatnonzero(np.diff(starts) > MAX_UNIT_BYTES):
-        for at in range(starts[k] + MAX_UNIT_BYTES, starts[k + 1], MAX_UNIT_BYTES):
-            while at < starts[k + 1] and data[at] & 0xC0 == 0x80:  # inside a character
-                at += 1
-            edge[at] = True
     return np.flatnonzero(edge)
 
 
@@ -172,23 +170,71 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<i4").reshape(-1)
 
 
+def lattices(texts: DataFrame, pieces: Pieces, *keys: str) -> DataFrame:
+    """The keys, of which the last is a text, with the edges of its lattice by their end."""
+    table = F.broadcast(texts.sparkSession.createDataFrame(pieces.rows, "piece string, piece_id int, score double"))
+    marked = texts.withColumn("marked", F.replace(keys[-1], F.lit(" "), F.lit(SPACE)))
+    rest = (marked.select(*keys, "marked", F.explode(F.expr("sequence(0, length(marked) - 1)")).alias("start"))
+            .select(*keys, "start", F.expr(f"substring(marked, start + 1, {pieces.longest})").alias("rest")))
+    parts = (rest.select(*keys, "start", "rest", F.explode(F.expr("sequence(1, length(rest))")).alias("size"))
+             .select(*keys, "start", "size", F.expr("substring(rest, 1, size)").alias("piece")))
+    edges = (parts.join(table, "piece", "left").where(F.col("piece_id").isNotNull() | (F.col("size") == 1))
+             .select(*keys, F.struct(
+                 (F.col("start") + F.col("size")).alias("end"), "start",
+                 F.coalesce("score", F.lit(pieces.unknown_score)).alias("score"),
+                 F.coalesce("piece_id", -F.ascii("piece") - 1).alias("id")).alias("edge")))
+    return edges.groupBy(*keys).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+
+
+def segment_long(units: DataFrame, pieces: Pieces, part_chars: int = PART_CHARS) -> DataFrame:
+    """(bucket, unit, path) of units of any length, folded part by part."""
+    longest = pieces.longest
+    step = max(part_chars, longest)
+    # A part's text begins where a piece that ends in the part can begin at the earliest.
+    texts = (units.select("bucket", F.sha2("unit", 256).alias("key"), "unit",
+                          F.explode(F.expr(f"sequence(0, CAST((length(unit) - 1) div {step} AS int))")).alias("part"))
+             .withColumn("lead", F.expr(f"least(part * {step}, {longest - 1})"))
+             .select("bucket", "key", "part", "lead",
+                     F.expr(f"substring(unit, part * {step} - lead + 1, {step} + lead)").alias("text")))
+    parts = (lattices(texts, pieces, "bucket", "key", "part", "lead", "text")
+             .withColumn("edges", F.expr("filter(edges, e -> e.end > lead)"))
+             .groupBy("bucket", "key").agg(F.sort_array(F.collect_list(F.struct("part", "lead", "text", "edges"))).alias("parts")))
+    node = "struct(last[e.start].score + e.score AS score, e.end - e.start AS chars, e.id AS id)"
+    nodes = f"""aggregate(p.edges, state.last, (last, e) ->
+        CASE WHEN size(last) = e.end THEN concat(last, array({node}))
+             WHEN last[e.start].score + e.score > last[e.end].score THEN concat(slice(last, 1, e.end), array({node}))
+             ELSE last END)"""
+    found = f"""aggregate(parts,
+        struct(array(struct(0D AS score, 0 AS chars, 0 AS id)) AS last,
+               CAST(array() AS array<array<struct<score: double, chars: int, id: int>>>) AS done),
+        (state, p) -> element_at(transform(array({nodes}), n -> struct(
+            slice(n, greatest(size(n) - {longest - 1}, 1), {longest}) AS last,
+            concat(state.done, array(slice(n, size(state.last) + 1, size(n)))) AS done)), 1),
+        state -> flatten(state.done))"""
+
+    def followed(batches):
+        for batch in batches:
+            paths = []
+            for row in batch["nodes"]:
+                chars, ids = (row.values.field(k).to_pylist() for k in (1, 2))
+                at, path = len(ids), []
+                while at > 0:
+                    path.append(ids[at - 1])
+                    at -= chars[at - 1]
+                paths.append(path[::-1])
+            yield pa.RecordBatch.from_arrays([batch["bucket"], batch["unit"], pa.array(paths, pa.list_(pa.int32()))],
+                                             names=["bucket", "unit", "path"])
+
+    whole = F.expr("array_join(transform(parts, p -> substring(p.text, p.lead + 1)), '')")
+    return parts.select("bucket", whole.alias("unit"), F.expr(found).alias("nodes")).mapInArrow(
+        followed, "bucket int, unit string, path array<int>")
+
+
 def segment(units: DataFrame, pieces: Pieces) -> DataFrame:
     """(bucket, unit, path): the best segmentation of each distinct unit; a unit has one bucket.
 
     A path holds piece ids, and for a character without a piece its negative code point less one.
     """
-    table = F.broadcast(units.sparkSession.createDataFrame(pieces.rows, "piece string, piece_id int, score double"))
-    marked = units.withColumn("marked", F.replace("unit", F.lit(" "), F.lit(SPACE)))
-    rest = (marked.select("bucket", "unit", "marked", F.explode(F.expr("sequence(0, length(marked) - 1)")).alias("start"))
-            .select("bucket", "unit", "start", F.expr(f"substring(marked, start + 1, {pieces.longest})").alias("rest")))
-    parts = (rest.select("bucket", "unit", "start", "rest", F.explode(F.expr("sequence(1, length(rest))")).alias("size"))
-             .select("bucket", "unit", "start", "size", F.expr("substring(rest, 1, size)").alias("piece")))
-    edges = (parts.join(table, "piece", "left").where(F.col("piece_id").isNotNull() | (F.col("size") == 1))
-             .select("bucket", "unit", F.struct(
-                 (F.col("start") + F.col("size")).alias("end"), "start",
-                 F.coalesce("score", F.lit(pieces.unknown_score)).alias("score"),
-                 F.coalesce("piece_id", -F.ascii("piece") - 1).alias("id")).alias("edge")))
-    lattice = edges.groupBy("bucket", "unit").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     # best[i] is the best path to the i-th character; edges come by end, so only the last one can still change
     best = """aggregate(edges, array(struct(0D AS score, CAST(array() AS array<int>) AS path)), (best, e) ->
         CASE WHEN size(best) = e.end THEN concat(best, array(struct(
@@ -196,7 +242,9 @@ def segment(units: DataFrame, pieces: Pieces) -> DataFrame:
              WHEN best[e.start].score + e.score > best[e.end].score THEN concat(slice(best, 1, e.end), array(struct(
                  best[e.start].score + e.score AS score, concat(best[e.start].path, array(e.id)) AS path)))
              ELSE best END, best -> element_at(best, -1).path)"""
-    return lattice.select("bucket", "unit", F.expr(best).alias("path"))
+    short = lattices(units.where(F.length("unit") <= PART_CHARS), pieces, "bucket", "unit")
+    return short.select("bucket", "unit", F.expr(best).alias("path")).union(
+        segment_long(units.where(F.length("unit") > PART_CHARS), pieces))
 
 
 def spell_out(paths: pa.Array, pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

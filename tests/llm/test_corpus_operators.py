@@ -160,6 +160,28 @@ def test_pieces_equal_the_unigram_lattice_and_decode_to_the_text(spark, docs, te
     assert ids[13] == library.encode(texts[13]) and ids[8] == library.encode(texts[8])
 
 
+def test_long_units_have_the_path_of_the_whole(spark):
+    pieces = sentence_pieces.load_pieces(sentence_pieces.model_file())
+    score = {piece: (s, i) for piece, i, s in pieces.rows}
+    longest, unknown = pieces.longest, pieces.unknown_score
+    texts = ["".join(random.choices(WORDS, k=n)) for n in (300, 450, 700)] + ["a" * 1500, "long" + "é☃" * 700]
+
+    def best(text: str) -> float:
+        sums = [0.0]
+        for end in range(1, len(text) + 1):
+            sums.append(max(sums[k] + score.get(text[k:end], (unknown if end - k == 1 else -1e9, 0))[0]
+                            for k in range(max(0, end - longest), end)))
+        return sums[-1]
+
+    of_id = {i: s for s, i in score.values()}
+    units = spark.createDataFrame([(0, t) for t in texts], "bucket int, unit string")
+    rows = {r.unit: r.path for r in sentence_pieces.segment(units, pieces).collect()}
+    assert {t: round(sum(of_id.get(i, unknown) for i in p), 6) for t, p in rows.items()} == {
+        t: round(best(t), 6) for t in texts}
+    data = np.frombuffer((" " + texts[0]).encode(), np.uint8)
+    assert len(sentence_pieces.cut(data, np.array([0, len(data)]), np.ones((256, 256), dtype=bool))) == 2  # one unit
+
+
 def test_archives_read_back_and_revisits_name_their_page(spark):
     big = "é" * 600
     pages = spark.createDataFrame([(1, "http://a/ ü", big), (2, None, big), (3, "x", "small"), (4, "x", "small"), (5, "y", None)],
