@@ -38,6 +38,7 @@ MIN_BYTES = 50
 GRAM_BYTES = 20
 SORT_BYTES = 128_000  # a sort and its interval arrays then stay in the processor cache
 BUCKET_BYTES = 16_000_000
+BLOCK_BYTES = 250_000
 BLOCK_CONTEXTS = 10_000  # of at most 80 bytes, whose sort takes about 100 MB
 PACKED_DDL = "bucket bigint, anchors binary, settled binary"
 PACKED = pa.schema([("bucket", pa.int64()), ("anchors", pa.binary()), ("settled", pa.binary())])
@@ -56,11 +57,32 @@ def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
     return values
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray, size: int = MIN_BYTES, gram: int = GRAM_BYTES):
-    """(position, anchor hash, context hash, context start, context end, row) of every anchor."""
+def anchors(data: np.ndarray, offsets: np.ndarray, size: int = MIN_BYTES, gram: int = GRAM_BYTES,
+            block_bytes: int = BLOCK_BYTES):
+    """(position, anchor hash, context hash, context start, context end, row) of every anchor.
+
+    The texts are hashed in blocks of any place, with enough bytes around each to find the anchors that the whole would have.
+    A block takes about 64 times its bytes in memory.
+    """
+    found = []
+    for start in range(0, len(data), block_bytes):
+        low, high = max(0, start - 2 * size), min(len(data), start + block_bytes + 2 * size)
+        inner = offsets[np.searchsorted(offsets, low, "right"):np.searchsorted(offsets, high)]
+        at, *rest = _block_anchors(data[low:high], np.concatenate([[0], inner - low, [high - low]]), size, gram)
+        own = (at + low >= start) & (at + low < start + block_bytes)
+        found.append([at[own] + low, *(c[own] for c in rest)])
+    if not found:
+        return [np.zeros(0, np.int64)] * 6
+    at, anchor, context, before, after = (np.concatenate(c) for c in zip(*found))
+    row = np.searchsorted(offsets, at, "right") - 1
+    return at, anchor, context, at - before - offsets[row], at + after - offsets[row], row
+
+
+def _block_anchors(data: np.ndarray, offsets: np.ndarray, size: int, gram: int):
+    """(position, anchor hash, context hash, bytes of the context before and after the position) in one block."""
     n = len(data)
     if n < size:
-        return [np.zeros(0, np.int64)] * 6
+        return [np.zeros(0, np.int64), *[np.zeros(0, np.uint64)] * 2, *[np.zeros(0, np.int64)] * 2]
     powers, inverses = tb.powers(n + 1)
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(tb.BYTE_VALUES[data] * powers[:n], out=total[1:])
@@ -74,7 +96,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, size: int = MIN_BYTES, gram:
     low = np.maximum(at + gram - size, offsets[row])
     high = np.minimum(at + size, offsets[row + 1])
     context = tb.mix((total[high] - total[low]) * inverses[low] + (at - low).astype(np.uint64))
-    return at, grams[at], context, low - offsets[row], high - offsets[row], row
+    return at, grams[at], context, at - low, high - at
 
 
 def _joined(low: np.ndarray, high: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -301,6 +323,7 @@ def first_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def repeated_spans(documents: DataFrame, id_col: str, text_col: str, block_contexts: int = BLOCK_CONTEXTS) -> DataFrame:
     """(id, spans) of the documents that repeat earlier ones: the byte ranges that go."""
+    tb.use_small_batches(documents.sparkSession)
     rows = documents.select(F.col(id_col).cast("bigint"), F.col(text_col))
     size = rows.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     buckets = -(-size // BUCKET_BYTES) or 1

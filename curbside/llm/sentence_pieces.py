@@ -51,7 +51,7 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 PIECE_COST = 8.0  # of each piece beside its rank, so that fewer and longer pieces win
 PART_CHARS = 512
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
 BUCKET_BYTES = 400_000
 
 
@@ -264,6 +264,7 @@ def spell_out(paths: pa.Array, pieces: Pieces) -> tuple[np.ndarray, np.ndarray,
 
 def encode(documents: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, ids) of every document."""
+    tb.use_small_batches(documents.sparkSession)
     pieces = load_pieces(model_path)
     rows = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -17,8 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 PIECE_BYTES = 2_000_000
+BATCH_BYTES = 4_000_000
 HASH_BLOCK = 1 << 19
 
 _rng = np.random.Generator(np.random.PCG64(20200131))
@@ -34,6 +36,11 @@ NOT_SPACE = np.ones(256, dtype=bool)
 NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Let this session hand texts to Python a few MB at a time. Spark counts rows else, and 10,000 long texts fill a worker."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def _powers(base: np.uint64, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
     out[0] = 1
