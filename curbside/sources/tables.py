@@ -114,6 +114,12 @@ RULE_CSV_SCHEMA = T.StructType(
 
 HOLIDAY_CSV_SCHEMA = T.StructType([T.StructField("holiday", T.DateType())])
 
+# How raw CSV files hold text, so that every value survives: a quote is doubled, a field may hold line breaks, blanks count, and
+# an empty field is NULL while a quoted empty one is an empty text. Files with line breaks in fields can't be split between
+# tasks, so a feed should come in many.
+CSV_TEXT = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_READ = CSV_TEXT | {"multiLine": True, "mode": "PERMISSIVE", "nullValue": "\0", "emptyValue": ""}
+
 # Timestamp layout of the sensor feed, e.g. 01/31/2020 09:05:00 PM.
 SESSION_TIME_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 HOLIDAY_DATE_FORMAT = "yyyy-MM-dd"
@@ -121,31 +127,26 @@ HOLIDAY_DATE_FORMAT = "yyyy-MM-dd"
 
 def read_sessions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed scan of the raw sensor feed: 19 columns, 12-hour timestamps."""
-    return spark.read.csv(path, schema=SESSION_CSV_SCHEMA, header=True,
-                          timestampFormat=SESSION_TIME_FORMAT, mode="PERMISSIVE")
+    return spark.read.csv(path, schema=SESSION_CSV_SCHEMA, timestampFormat=SESSION_TIME_FORMAT, **CSV_READ)
 
 
 def read_shapes_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed scan of the bay outline file; last_edit stays text (yyyyMMddHHmmss)."""
-    return spark.read.csv(path, schema=SHAPE_CSV_SCHEMA, header=True, mode="PERMISSIVE")
+    return spark.read.csv(path, schema=SHAPE_CSV_SCHEMA, **CSV_READ)
 
 
 def read_rules_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed scan of the 62-column restriction file; times stay HH:mm:ss text."""
-    return spark.read.csv(path, schema=RULE_CSV_SCHEMA, header=True, mode="PERMISSIVE")
+    return spark.read.csv(path, schema=RULE_CSV_SCHEMA, **CSV_READ)
 
 
 def read_holidays_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.csv(path, schema=HOLIDAY_CSV_SCHEMA, header=True,
-                          dateFormat=HOLIDAY_DATE_FORMAT, mode="PERMISSIVE")
+    return spark.read.csv(path, schema=HOLIDAY_CSV_SCHEMA, dateFormat=HOLIDAY_DATE_FORMAT, **CSV_READ)
 
 
 def write_sessions_csv(df: DataFrame, path: str) -> None:
     """Write stays in the raw feed layout (used to exchange data with the feed)."""
-    (df.select(*STAY_COLUMNS).write.mode("overwrite")
-       .option("header", True).option("timestampFormat", SESSION_TIME_FORMAT)
-       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-       .csv(path))
+    df.select(*STAY_COLUMNS).write.mode("overwrite").options(timestampFormat=SESSION_TIME_FORMAT, **CSV_TEXT).csv(path)
 
 
 # ---------------------------------------------------------------- derived tables
@@ -160,9 +161,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a result as a CSV folder with a header line, replacing earlier output."""
-    (df.write.mode("overwrite").option("header", True)
-       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-       .csv(path))
+    df.write.mode("overwrite").options(dateFormat=HOLIDAY_DATE_FORMAT, **CSV_TEXT).csv(path)
 
 
 def write_embeddings(vectors: DataFrame, path: str) -> None:
