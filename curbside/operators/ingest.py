@@ -16,13 +16,14 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.sources.tables import STAY_COLUMNS
 
 CLEAN_COLUMNS = STAY_COLUMNS + ["first_received_at", "deliveries"]
-CLEAN, QUARANTINE = "clean", "quarantine"
+CLEAN, QUARANTINE, PUBLISHED = "clean", "quarantine", "published"
 
 
 def bad_reason() -> Column:
@@ -85,9 +86,25 @@ def write_load(df: DataFrame, path: str, load_id: str, build: str = FIRST_BUILD)
        .option("partitionOverwriteMode", "dynamic").partitionBy("build", "status", "load").parquet(path))
 
 
+def publish(spark: SparkSession, path: str, build: str) -> None:
+    """Show a build to readers once all its loads are written. Until then they see the one before."""
+    columns = spark.read.parquet(path).drop("build", "status", "load").schema
+    mark = spark.createDataFrame([tuple(None for _ in columns)], columns).withColumn("status", F.lit(PUBLISHED))
+    write_load(mark, path, PUBLISHED, build)
+
+
 def last_build(spark: SparkSession, path: str) -> str:
-    """The last full build; it leaves all earlier loads behind, and later loads join it."""
-    return spark.read.parquet(path).agg(F.max("build")).first()[0]
+    """The last published build; it leaves all earlier loads behind, and later loads join it."""
+    marks = spark.read.parquet(path).where(F.col("status") == PUBLISHED)
+    return marks.agg(F.max("build")).first()[0] or FIRST_BUILD
+
+
+def open_build(spark: SparkSession, path: str) -> str:
+    """The build that a stream's loads join, also where no table is stored yet."""
+    try:
+        return last_build(spark, path)
+    except AnalysisException:  # no such folder, or an empty one
+        return FIRST_BUILD
 
 
 def latest_build(spark: SparkSession, path: str) -> DataFrame:

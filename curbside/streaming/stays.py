@@ -56,9 +56,14 @@ def batch_id(epoch: int) -> str:
 def ingest_stay_stream(stream: DataFrame, path: str, checkpoint: str,
                        available_now: bool = True,
                        processing_time: str | None = None) -> StreamingQuery:
-    """Validate, quarantine and collapse each batch into one load of the stays dataset."""
+    """Validate, quarantine and collapse each batch into one load of the stays dataset.
+
+    The loads join the dataset's last build, so the stream goes on where a batch job left off.
+    """
+    build = ingest.open_build(stream.sparkSession, path)
+
     def write(batch: DataFrame, epoch: int) -> None:
-        ingest.ingest_load(batch, path, batch_id(epoch))
+        ingest.ingest_load(batch, path, batch_id(epoch), build)
     return _start(stream, write, checkpoint, "append", available_now, processing_time)
 
 

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
+from curbside.operators import ingest
+from curbside.plans import quality
 from curbside.session import run_dir
+from curbside.sources import tables
 from curbside.sources.tables import STAY_SCHEMA
 from curbside.streaming import stays as streams
 
@@ -28,3 +34,26 @@ def test_long_stays_count_in_the_hour_they_end(spark):
     streams.windowed_usage_stream(feed, f"{base}/hourly", f"{base}/checkpoint").awaitTermination()
     got = {r.hour_start.hour: r.occupied for r in streams.read_windowed_usage(spark, f"{base}/hourly").collect()}
     assert got == {h: 2 if h == 10 else 1 for h in range(12)}
+
+
+def test_streamed_stays_join_a_table_built_by_a_batch_job(spark, sf_tiny):
+    base, raw = run_dir(spark, "batch-then-stream"), tables.read_stays(spark, sf_tiny)
+    early = F.col("received_at") < "2020-05-01"
+    raw.where(early).write.parquet(f"{base}/early/parking_stays.parquet")
+    raw.where(~early).write.parquet(f"{base}/landing/late")
+    quality.ingest_sensor_stays(spark, f"{base}/early", f"{base}/stays")
+    feed = streams.read_stay_stream(spark, f"{base}/landing/*")
+    streams.ingest_stay_stream(feed, f"{base}/stays", f"{base}/checkpoint").awaitTermination()
+    good = raw.where(ingest.bad_reason().isNull()).count()
+    assert ingest.read_clean_stays(spark, f"{base}/stays").agg(F.sum("deliveries")).first()[0] == good
+
+
+def test_readers_keep_the_last_build_until_the_next_is_complete(spark, sf_tiny, monkeypatch):
+    base = run_dir(spark, "stopped-build")
+    before = quality.ingest_sensor_stays(spark, sf_tiny, base).count()
+    with monkeypatch.context() as m:  # stops between the two loads of a merge
+        load = ingest.ingest_load
+        m.setattr(ingest, "ingest_load", lambda raw, path, name, build: 1 / 0 if name != "initial" else load(raw, path, name, build))
+        with pytest.raises(ZeroDivisionError):
+            quality.merge_late_stays(spark, sf_tiny, "2020-02-01 00:00:00", base)
+    assert ingest.read_clean_stays(spark, base).count() == before
