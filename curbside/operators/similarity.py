@@ -30,6 +30,8 @@ PAIR_SCHEMA = T.StructType([
     T.StructField("bay_id_1", T.LongType()), T.StructField("bay_id_2", T.LongType()),
     T.StructField("similarity", T.DoubleType())])
 
+TRIED_BAYS = 400
+
 
 def cosine_scores(bay_vectors: DataFrame, target) -> DataFrame:
     """Cosine similarity of each target bay's vector against every other bay's vector.
@@ -143,13 +145,37 @@ def _nearest_groups(centres: np.ndarray, probes: int):
     return run
 
 
+def _groups_needed(units: DataFrame, targets: pd.DataFrame, centres: np.ndarray, k: int, threshold: float, recall: float) -> int:
+    """How many of its nearest groups a bay must search to meet ``recall`` of its neighbours, measured exactly on some bays."""
+    ids, wanted = targets["bay_id"].to_numpy(), _unit_rows(targets["emb"])
+    place = np.argsort(np.argsort(-(wanted @ centres.T), axis=1, kind="stable"), axis=1)
+
+    def best(batches):
+        for pdf in batches:
+            for start in range(0, len(pdf), 4096):
+                part = pdf.iloc[start:start + 4096]
+                own, bays = _unit_rows(part["emb"]), part["bay_id"].to_numpy()
+                scores = np.where(ids[:, None] == bays, -1.0, wanted @ own.T)
+                top = np.argsort(-scores, axis=1)[:, :k]
+                target = np.repeat(np.arange(len(ids)), top.shape[1])
+                home = np.argmax(own @ centres.T, axis=1)[top.ravel()]
+                yield pd.DataFrame({"bay_id_1": ids[target], "bay_id_2": place[target, home].astype(np.int64),
+                                    "similarity": scores[target, top.ravel()]})
+
+    # The second bay's id gives way to the place of its group; at most k rows a target are left.
+    found = rank_pairs(units.select("bay_id", "emb").mapInPandas(best, PAIR_SCHEMA), k, threshold)
+    places = sorted(r["bay_id_2"] for r in found.collect())
+    return places[math.ceil(recall * len(places)) - 1] + 1 if places else 1
+
+
 def approx_nearest_bays(bay_vectors: DataFrame, k: int = 5, threshold: float = 0.6, probes: int = 12,
-                        block_size: int = 2048, sample_per_group: int = 32, seed: int = 42) -> DataFrame:
+                        recall: float = 0.96, block_size: int = 2048, sample_per_group: int = 32, seed: int = 42) -> DataFrame:
     """Approximate top k neighbours above the threshold, with exact similarities.
 
     n bays form about sqrt(n) groups around centres learned from ``sample_per_group``
-    bays a group. Each bay meets every member of the ``probes`` groups whose centres are nearest to it,
-    so the work grows as n * sqrt(n) * probes and only a neighbour in a farther group is missed. Groups
+    bays a group. Each bay meets every member of the groups whose centres are nearest to it, at least ``probes``, so only a
+    neighbour in a farther group is missed. The looser the bays lie, the more groups it takes: the exact neighbours
+    of ``TRIED_BAYS`` bays tell how many reach ``recall``. The work grows as n * sqrt(n) times that number. Groups
     above ``block_size`` members or visitors are compared block by block in tasks of their own.
     """
     spark = bay_vectors.sparkSession
@@ -158,8 +184,9 @@ def approx_nearest_bays(bay_vectors: DataFrame, k: int = 5, threshold: float = 0
     groups = math.ceil(math.sqrt(units.count()))
     if not groups:
         return rank_pairs(spark.createDataFrame([], PAIR_SCHEMA), k, threshold)
-    sample = units.orderBy(F.xxhash64("bay_id"), "bay_id").limit(groups * sample_per_group).select("emb").toPandas()
+    sample = units.orderBy(F.xxhash64("bay_id"), "bay_id").limit(groups * sample_per_group).select("bay_id", "emb").toPandas()
     centres = _learn_centres(_unit_rows(sample["emb"]), groups, seed)
+    probes = max(probes, _groups_needed(units, sample.iloc[:TRIED_BAYS], centres, k, threshold, recall))
     placed = units.mapInPandas(_nearest_groups(centres, probes),
                                "bay_id bigint, emb array<float>, len double, groups array<int>").checkpoint()
     members = placed.select(*[F.col(c).alias(c) for c in ("bay_id", "emb", "len")], F.col("groups")[0].alias("group"))

@@ -83,12 +83,12 @@ def test_approx_recall_and_exact_scores(spark, sf_small):
     assert len(set(pairs) & set(exact)) >= 0.9 * len(exact)
 
 
-@pytest.mark.parametrize("bays", [2_000, 60_000])
-def test_approx_recall_does_not_fall_as_bays_grow(spark, bays):
+@pytest.mark.parametrize("bays,spread", [(2_000, 0.5), (60_000, 0.5), (20_000, 1.0)])
+def test_approx_recall_holds_for_many_bays_and_loose_clusters(spark, bays, spread):
     # Made-up clustered vectors: 50 bays around each centre.
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((bays // 50, 32))
-    m = (np.repeat(centres, 50, axis=0) + 0.5 * rng.standard_normal((bays, 32))).astype(np.float32)
+    m = (np.repeat(centres, 50, axis=0) + spread * rng.standard_normal((bays, 32))).astype(np.float32)
     frame = pd.DataFrame({"bay_id": np.arange(bays), "emb": m.tolist()})
     vecs = spark.createDataFrame(frame, "bay_id bigint, emb array<float>").repartition(8)
     targets = rng.permutation(bays)[:300]
