@@ -7,6 +7,8 @@ and the stored bay vectors. Reference SQL for the exact jobs is in
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,10 +102,9 @@ def train_violation_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the policy on the training observations; returns its coefficients and threshold."""
     vecs = _bay_vectors(spark, tables_dir)
     model = policy.train_policy(observations(feature_rows(spark, tables_dir), vecs, "train"))
-    names = policy.OBSERVATION_FIELDS + [f"emb_{i}" for i in range(policy.EMBEDDING_SIZE)]
     coefficients = [float(c) for c in model.coefficients.toArray()]
     rows = ([("intercept", float(model.intercept))]
-            + list(zip(names, coefficients)) + [("threshold", float(model.getThreshold()))])
+            + list(zip(policy.INPUTS, coefficients)) + [("threshold", float(model.getThreshold()))])
     return spark.createDataFrame(rows, "term string, value double")
 
 
@@ -118,10 +119,55 @@ def evaluate_violation_policy(spark: SparkSession, tables_dir: str,
     base = out_path or run_dir(spark, "policy")
     stored = write_feature_tables(spark, tables_dir, f"{base}/features")
     model, scored = _fit_and_score(spark, tables_dir, stored)
-    model.write().overwrite().save(f"{base}/model")
+    policy.store_policy(model, f"{base}/policy")
     return policy.evaluation(scored)
 
 
+def score_with_stored_policy(spark: SparkSession, tables_dir: str, policy_path: str | None = None) -> DataFrame:
+    """Score every test row with a policy stored earlier, without any fit.
+
+    Without ``policy_path`` a policy is first trained and stored, as ``evaluate_violation_policy`` does.
+    """
+    if policy_path is None:
+        base = run_dir(spark, "policy")
+        evaluate_violation_policy(spark, tables_dir, base)
+        policy_path = f"{base}/policy"
+    rows = observations(feature_rows(spark, tables_dir), _bay_vectors(spark, tables_dir), "test")
+    return policy.predict_actions(policy.load_policy(spark, policy_path), rows).select("bay_id", "arrival_time", "label", "action")
+
+
+def policy_backtest(spark: SparkSession, tables_dir: str, months: str = "2020-02,2020-03,2020-04,2020-05",
+                    out_path: str | None = None) -> DataFrame:
+    """For each month, train on all that arrived earlier and score every row of the month.
+
+    Rules are resolved and observations assembled once and stored by month; each fit reads the earlier months. With nothing
+    earlier to learn from, every row is flagged, the choice that can't miss a violation.
+    """
+    path = f"{out_path or run_dir(spark, 'backtest')}/observations"
+    rows = features.window_position(features.impute_and_scale(feature_rows(spark, tables_dir)), "arrival_time", drop_outside=False)
+    rows = policy.assemble_observations(features.attach_embeddings(rows, _bay_vectors(spark, tables_dir)))
+    inside = (F.col("hr_from_start") >= 0) & (F.col("hr_to_end") >= 0)
+    rows = rows.select("label", "features", inside.alias("inside"), F.trunc("arrival_time", "month").alias("month"))
+    tables.write_table(rows, path, partition_by=["month"])
+    stored = spark.read.schema(rows.schema).parquet(path)
+    results = []
+    for name in months.split(","):
+        month = F.lit(f"{name}-01").cast("date")
+        earlier, own = stored.where(F.col("month") < month), stored.where(F.col("month") == month)
+        known = earlier.where("inside")
+        scored = (own.withColumn("action", F.lit(1)) if known.isEmpty()
+                  else policy.predict_actions(policy.train_policy(known), own))
+        count = F.broadcast(earlier.agg(F.count(F.lit(1)).alias("train_rows")).withColumn("month", month))
+        counts = scored.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.expr("label = 1")).alias("violations"),
+                            F.count_if(F.expr("label = 1 AND action = 1")).alias("tp"),
+                            F.count_if(F.expr("label = 0 AND action = 0")).alias("tn")).withColumn("month", month)
+        results.append(count.join(counts, "month"))
+    share = lambda reward: F.try_divide(F.expr(reward).cast("double"), F.col("rows"))
+    return reduce(DataFrame.union, results).select(
+        "month", "train_rows", "rows", "violations", "tp", "tn", share("10 * tp + tn").alias("mean_reward"),
+        share("10 * violations").alias("always_flag_reward"), share("rows - violations").alias("always_pass_reward"))
+
+
 def _test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _split(spark, tables_dir, "test")
 
