@@ -12,7 +12,8 @@ verified against the words themselves.
 
 Defined results: a null or wordless text has no hits and is not contaminated; a
 null or wordless benchmark item has no window; equal windows of several items
-count for each of them; repeated rows are judged each by themselves; an empty
+count for each of them; the words of an item without an id are hit, but the item is not listed; repeated rows are judged each by
+themselves; an empty
 benchmark leaves every document clean.
 """
 
@@ -43,7 +44,7 @@ class BenchmarkWindows:
     """The distinct word windows of benchmark items, by window length and hash."""
 
     def __init__(self, rows, window: int):
-        items = pa.array([str(r[0]) for r in rows], pa.string())
+        items = pa.array([r[0] for r in rows], pa.string())
         texts = pa.array([r[1] for r in rows], pa.string())
         found: dict[int, dict[int, dict[bytes, set[str]]]] = defaultdict(lambda: defaultdict(lambda: defaultdict(set)))
         for k in range(len(rows)):
@@ -97,7 +98,7 @@ def scan(texts: pa.Array, windows: BenchmarkWindows) -> list[dict]:
                 bounds = list(zip(np.flatnonzero(edge == 1).tolist(), np.flatnonzero(edge == -1).tolist()))
             else:
                 bounds = []
-            out.append({"n_words": b - a, "n_hit": sum(e - s for s, e in bounds), "items": sorted(items.get(k, ())),
+            out.append({"n_words": b - a, "n_hit": sum(e - s for s, e in bounds), "items": sorted(items.get(k, set()) - {None}),
                         "spans": [{"first": s, "last": e - 1} for s, e in bounds]})
     return out
 
@@ -122,7 +123,7 @@ def benchmark_blocks(benchmark: DataFrame, item_col: str, text_col: str, window:
     """Broadcast the benchmark's windows in blocks of about ``max_bytes`` of text each."""
     spark = benchmark.sparkSession
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text")).where(
-        F.col("item").isNotNull() & F.col("text").isNotNull())
+        F.col("text").isNotNull())
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = -(-size // max_bytes) or 1
     block = F.pmod(F.xxhash64("item", "text"), F.lit(n))

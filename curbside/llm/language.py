@@ -30,7 +30,6 @@ from curbside.llm.samples import labelled_sample
 SIZES = (3, 4)
 BITS = 16
 SEGMENT_BYTES = 48
-MAX_MIXED = 4
 ROUNDS = 12
 PENALTY = 3.0
 UNDETERMINED = "und"
@@ -79,13 +78,15 @@ class LanguageModel:
         full, _ = maximise(np.ones((n, k)))
         rank = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1)
         penalty = PENALTY * np.log(np.diff(first) + 1)
-        best, best_value = full, np.full(n, -np.inf)
-        for m in range(1, min(k, MAX_MIXED) + 1):
+        best, best_value, better = full, np.full(n, -np.inf), np.ones(n, dtype=bool)
+        for m in range(1, k + 1):
+            if not better.any():
+                break
             share, value = maximise((rank < m).astype(float))
             value = value - m * penalty
-            better = value > best_value
+            better &= value > best_value  # a text is done once a further language doesn't pay
             best = np.where(better[:, None], share, best)
-            best_value = np.maximum(best_value, value)
+            best_value = np.where(better, value, best_value)
         order = np.argsort(-best, axis=1, kind="stable")
         return [{"lang": self.languages[o[0]], "score": min(1.0, float(s[o[0]])),
                  "languages": [{"lang": self.languages[j], "share": float(s[j])} for j in o if s[j] > 1e-6]}

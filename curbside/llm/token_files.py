@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.llm import textbytes as tb
+from curbside.llm.columns import free_name
 from curbside.llm.storage import attempt_name, open_store
 from curbside.session import run_dir
 
@@ -124,8 +125,9 @@ class Encoder:
 def train_dictionary(documents: DataFrame, id_col: str, text_col: str, tokenizer_path: str, end_id: int,
                      samples: int = 400, max_chars: int = 20_000, size: int = 64_000) -> bytes:
     """A dictionary for id arrays, from at most ``samples`` documents of at most ``max_chars`` characters."""
-    drawn = documents.select(F.col(id_col).alias("drawn")).orderBy(F.xxhash64("drawn"), "drawn").limit(samples)
-    rows = (documents.where(F.length(text_col) <= max_chars).join(F.broadcast(drawn), F.col(id_col) == F.col("drawn"), "left_semi")
+    key = free_name(documents, "drawn")
+    drawn = documents.select(F.col(id_col).alias(key)).orderBy(F.xxhash64(key), key).limit(samples)
+    rows = (documents.where(F.length(text_col) <= max_chars).join(F.broadcast(drawn), F.col(id_col) == F.col(key), "left_semi")
             .select(F.col(text_col).alias("text")).orderBy("text").limit(samples).collect())
     arrays = [pack(np.append(ids, end_id)) for ids in
               Encoder(tokenizer_path).encode(pa.array([r["text"] for r in rows], pa.string()))]

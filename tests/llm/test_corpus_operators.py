@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
 from curbside.llm import (contamination, language, quality, repeats, sentence_pieces, simhash, token_files, toxicity,
                           url_rules, warc)
@@ -235,3 +236,28 @@ def test_classifiers_hold_out(spark, docs):
     odd = {r.doc_id: r.found.lang for r in language.with_language(docs, language.train(df), "found").collect()}
     assert odd[0] == odd[1] == odd[3] == "und" and odd[2] != "und"
     assert language.train(df.limit(0)) is None
+
+
+def test_words_of_a_benchmark_item_without_an_id_are_hit(spark):
+    text = prose(30)
+    benchmark = spark.createDataFrame([(None, text), ("b", "some other words")], "item_id string, text string")
+    docs = spark.createDataFrame([(1, text), (2, prose(30))], "doc_id bigint, text string")
+    hits = {r.doc_id: r.hits for r in contamination.with_hits(docs, benchmark, "hits").collect()}
+    assert (hits[1].n_hit, hits[1]["items"], hits[2].n_hit) == (30, [], 0)
+
+
+def test_a_text_may_mix_more_than_four_languages():
+    # Made-up languages, each with letters of its own.
+    own = ["abcd", "efgh", "ijkl", "mnop", "qrst", "uvwx"]
+    texts = [" ".join("".join(random.choices(letters, k=6)) for _ in range(400)) for letters in own]
+    model = language.fit(texts, own)
+    found = model.predict(pa.array([" ".join(texts), texts[2]]))
+    assert {x["lang"] for x in found[0]["languages"]} == set(own) and [x["lang"] for x in found[1]["languages"]] == ["ijkl"]
+
+
+def test_token_files_take_columns_of_any_name(spark, docs, tmp_path):
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    clash = docs.withColumn("drawn", F.lit(1))
+    assert token_files.write_token_files(clash, str(tmp_path), f"{folder}/byte_bpe_50k.json").agg({"n_tokens": "sum"}).first()[0] > 0
