@@ -117,6 +117,19 @@ def all_bays_nearest(bay_vectors: DataFrame, k: int = 5, threshold: float = 0.6,
     return rank_pairs(partial, k, threshold)
 
 
+def against_peers(totals: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each bay's violation rate beside that of the bays that ``pairs`` names as similar to it.
+
+    ``totals`` has a bay's labelled stays and its violations. Peers count by their stays; those without any, and bays without
+    a peer, are left out. Both inputs have few rows per bay, however many stays it has.
+    """
+    peers = (pairs.join(totals.withColumnRenamed("bay_id", "bay_id_2"), "bay_id_2").groupBy(F.col("bay_id_1").alias("bay_id"))
+             .agg(F.count(F.lit(1)).cast("int").alias("peers"), (F.sum("violations") / F.sum("labelled")).alias("peer_rate")))
+    return (totals.join(peers, "bay_id").withColumn("violation_rate", F.col("violations") / F.col("labelled"))
+            .select("bay_id", "labelled", "violations", "violation_rate", "peers", "peer_rate",
+                    (F.col("violation_rate") - F.col("peer_rate")).alias("difference")))
+
+
 def _learn_centres(sample: np.ndarray, groups: int, seed: int, rounds: int = 8) -> np.ndarray:
     """Unit vectors that the sample's directions gather around (spherical k-means)."""
     centres = sample[np.random.default_rng(seed).permutation(len(sample))[:groups]]

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbside.operators import geo, graph, similarity, vectors
+from curbside.operators import geo, graph, ingest, similarity, vectors
 from curbside.sources import tables
 
 TARGET_BAY = 7734
@@ -115,3 +115,11 @@ def approx_nearest_bays(spark: SparkSession, tables_dir: str, k: int = TOP_K,
                         threshold: float = THRESHOLD) -> DataFrame:
     """Approximate k nearest bays above the threshold for every bay, among the nearest groups."""
     return similarity.approx_nearest_bays(bay_vectors(spark, tables_dir), k, threshold)
+
+
+def violations_against_similar_bays(spark: SparkSession, tables_dir: str, k: int = TOP_K,
+                                    threshold: float = THRESHOLD) -> DataFrame:
+    """Each bay's violation rate against its most similar bays, to find misleading signs and faulty sensors."""
+    stays = ingest.collapse_deliveries(tables.read_stays(spark, tables_dir)).where(F.col("in_violation").isNotNull())
+    totals = stays.groupBy("bay_id").agg(F.count(F.lit(1)).alias("labelled"), F.count_if(F.col("in_violation") == 1).alias("violations"))
+    return similarity.against_peers(totals, all_bays_nearest(spark, tables_dir, k, threshold))

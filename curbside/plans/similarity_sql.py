@@ -96,3 +96,17 @@ SELECT * FROM (
   FROM scores WHERE similarity > 0.6)
 WHERE rank <= 5
 """
+
+VIOLATIONS_AGAINST_SIMILAR_BAYS_SQL = f"""
+WITH clean AS (
+  SELECT DISTINCT * EXCLUDE (received_at) FROM parking_stays WHERE bay_id IS NOT NULL AND arrival_time <= departure_time
+), totals AS (
+  SELECT bay_id, COUNT(in_violation) AS labelled, COUNT(*) FILTER (WHERE in_violation = 1) AS violations
+  FROM clean GROUP BY 1 HAVING COUNT(in_violation) > 0
+), peers AS (
+  SELECT bay_id_1 AS bay_id, CAST(COUNT(*) AS INTEGER) AS peers, SUM(violations) / SUM(labelled) AS peer_rate
+  FROM ({ALL_BAYS_NEAREST_SQL}) n JOIN totals ON totals.bay_id = n.bay_id_2 GROUP BY 1
+)
+SELECT bay_id, labelled, violations, violations / labelled AS violation_rate, peers, peer_rate, violation_rate - peer_rate AS difference
+FROM totals JOIN peers USING (bay_id)
+"""

@@ -12,7 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside.functions.skew import join_dimension
 from curbside.operators import features, policy, vectors
+from curbside.plans.graph import train_bay_embeddings
 from curbside.plans.rules import feature_rows, write_feature_tables
 from curbside.session import run_dir
 from curbside.sources import tables
@@ -91,8 +93,7 @@ def observation_bounds_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return policy.bounds_check(assemble_features(spark, tables_dir))
 
 
-def _fit_and_score(spark: SparkSession, tables_dir: str, feature_table: DataFrame):
-    vecs = _bay_vectors(spark, tables_dir)
+def _fit_and_score(feature_table: DataFrame, vecs: DataFrame):
     model = policy.train_policy(observations(feature_table, vecs, "train"))
     scored = policy.predict_actions(model, observations(feature_table, vecs, "test"))
     return model, scored.select("bay_id", "arrival_time", "label", "action")
@@ -110,7 +111,7 @@ def train_violation_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the policy and give every held-out row its action."""
-    return _fit_and_score(spark, tables_dir, feature_rows(spark, tables_dir))[1]
+    return _fit_and_score(feature_rows(spark, tables_dir), _bay_vectors(spark, tables_dir))[1]
 
 
 def evaluate_violation_policy(spark: SparkSession, tables_dir: str,
@@ -118,11 +119,27 @@ def evaluate_violation_policy(spark: SparkSession, tables_dir: str,
     """Store the feature tables, fit, score every test row, store the model, report the result."""
     base = out_path or run_dir(spark, "policy")
     stored = write_feature_tables(spark, tables_dir, f"{base}/features")
-    model, scored = _fit_and_score(spark, tables_dir, stored)
+    model, scored = _fit_and_score(stored, _bay_vectors(spark, tables_dir))
     policy.store_policy(model, f"{base}/policy")
     return policy.evaluation(scored)
 
 
+def retrain_from_scratch(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Learn new bay vectors, then train, store and test the policy with them; no vectors stored earlier are read.
+
+    Below ``out_path`` lie the graph and vectors (``vectors``), the feature tables (``features``) and the policy (``policy``).
+    """
+    base = out_path or run_dir(spark, "retrained")
+    bays = vectors.embeddings_of_type(train_bay_embeddings(spark, tables_dir, f"{base}/vectors"))
+    stored = write_feature_tables(spark, tables_dir, f"{base}/features")
+    model, scored = _fit_and_score(stored, bays)
+    policy.store_policy(model, f"{base}/policy")
+    known = join_dimension(stored.where(F.col("split") == "test").select("bay_id"), bays.select("bay_id", F.lit(1).alias("known")), "bay_id")
+    counts = known.agg(F.count("known").alias("rows_with_vector")).crossJoin(bays.agg(F.count(F.lit(1)).alias("bays")))  # one row each
+    return counts.crossJoin(policy.evaluation(scored)).select(
+        "bays", "rows", "rows_with_vector", "mean_reward", "action_rate", "tp", "fp", "tn", "fn")
+
+
 def score_with_stored_policy(spark: SparkSession, tables_dir: str, policy_path: str | None = None) -> DataFrame:
     """Score every test row with a policy stored earlier, without any fit.
 

@@ -7,18 +7,54 @@ import random
 
 import pytest
 
-from curbside.operators.occupancy import street_occupancy
+from curbside.operators.occupancy import occupancy_by_rule, street_occupancy
+from curbside.operators.periods import join_split_stays
 from curbside.plans import occupancy
+from curbside.sources import tables
 from tests.sql_check import assert_same_rows, duck
 
 DDL = "street_id bigint, bay_id bigint, arrival_time timestamp, departure_time timestamp, vehicle_present int"
 START = dt.datetime(2020, 1, 1, 8)
 
 
+@pytest.mark.parametrize("job", ["street_occupancy_by_hour", "parked_hours_by_rule", "join_split_stays"])
 @pytest.mark.parametrize("folder", ["sf_tiny", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder):
+def test_matches_reference_sql(spark, request, folder, job):
     tables_dir = request.getfixturevalue(folder)
-    assert_same_rows(occupancy.street_occupancy_by_hour(spark, tables_dir), duck(tables_dir), occupancy.STREET_OCCUPANCY_BY_HOUR_SQL)
+    assert_same_rows(getattr(occupancy, job)(spark, tables_dir), duck(tables_dir), getattr(occupancy, f"{job.upper()}_SQL"))
+
+
+def test_joined_stays_equal_a_scan_in_order(spark):
+    draw, rows = random.Random(5), []
+    for _ in range(300):  # made-up periods; many touch, repeat or last over several hours
+        a = draw.randrange(0, 72 * 3600, 300)
+        rows += [(draw.choice([1, 2, None]), START + dt.timedelta(seconds=a), START + dt.timedelta(seconds=a + draw.choice([-300, 0, 300, 300, 600, 9000])),
+                  draw.choice([1, 1, 0, None]), draw.choice([0, 0, 1, None]))] * draw.choice([1, 1, 2])
+    want: list = []
+    for bay, a, b, present, violation in sorted((r for r in rows if r[0] and r[3] and r[1] <= r[2]), key=lambda r: r[:3]):
+        if want and want[-1][0] == bay and a <= want[-1][2]:
+            want[-1] = [bay, want[-1][1], max(b, want[-1][2]), want[-1][3] + 1, max(want[-1][4], violation or 0)]
+        else:
+            want.append([bay, a, b, 1, violation or 0])
+    ddl = "bay_id bigint, arrival_time timestamp, departure_time timestamp, vehicle_present int, in_violation int"
+    assert sorted(map(list, join_split_stays(spark.createDataFrame(rows, ddl)).collect())) == want
+
+
+def test_time_is_cut_where_restrictions_begin_and_end(spark, sf_tiny):
+    # Made-up records of one bay: a meter by day on weekdays, and loading in the morning with the lower slot.
+    slots = {1: ("Loading", 1, 5, "07:00:00", "09:30:00", 1), 2: ("2P Meter", 1, 5, "09:00:00", "00:00:00", 0)}
+    empty = tables.read_rules(spark, sf_tiny).schema
+    record = {"bay_id": 1, "device_id": 1}
+    for n, (kind, first, last, begin, end, always) in slots.items():
+        record |= {f"type_desc{n}": kind, f"from_day{n}": first, f"to_day{n}": last, f"start_time{n}": begin, f"end_time{n}": end, f"effective_on_ph{n}": always}
+    rules = spark.createDataFrame([tuple(record.get(f.name) for f in empty)], empty)
+    at = dt.datetime.fromisoformat
+    stays = spark.createDataFrame([(7, 1, at("2020-01-06 06:00:00"), at("2020-01-07 01:00:00"), 0),
+                                   (8, 1, at("2020-01-06 09:00:00"), at("2020-01-06 10:00:00"), 1),
+                                   (7, 1, at("2020-01-08 09:00:00"), at("2020-01-08 11:00:00"), 1)], DDL)  # the Wednesday is a holiday
+    holidays = spark.createDataFrame([(dt.date(2020, 1, 8),), (None,)], "holiday date")
+    got = {r.rule_type: (r.bays, r.observed_hours, r.parked_hours) for r in occupancy_by_rule(stays, rules, holidays, *occupancy.SPAN).collect()}
+    assert got == {"loading": (1, 3.0, 1.0), "2p meter": (1, 14.5, 0.5), None: (1, 3.5, 1.5)}
 
 
 def test_equals_a_count_of_every_second(spark):

@@ -15,6 +15,7 @@ from tests.sql_check import assert_same_rows, duck
 CASES = [
     ("embeddings_of_type", sql.EMBEDDINGS_OF_TYPE_SQL, False),
     ("embedded_bays", sql.EMBEDDED_BAYS_SQL, True),
+    ("violations_against_similar_bays", sql.VIOLATIONS_AGAINST_SIMILAR_BAYS_SQL, False),
     ("cosine_scores", sql.COSINE_SCORES_SQL, False),
     ("nearest_bays", sql.NEAREST_BAYS_SQL, False),
     ("bay_attributes", sql.BAY_ATTRIBUTES_SQL, False),

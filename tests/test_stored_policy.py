@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curbside.operators import policy
 from curbside.plans import training
 from curbside.plans.rules import feature_rows
+from curbside.sources import tables
 from tests.sql_check import rows_of_spark
 
 
@@ -41,3 +42,15 @@ def test_backtest_counts_and_beats_the_constant_policies(spark, sf_small):
 def test_a_month_without_earlier_rows_flags_all(spark, sf_tiny):
     row = training.policy_backtest(spark, sf_tiny, "2020-01").first()
     assert row.train_rows == 0 and row.tp == row.violations > 0 and row.tn == 0
+
+
+def test_retraining_reads_no_stored_vectors_and_beats_the_constant_policies(spark, sf_tiny, tmp_path):
+    for name in ("parking_stays", "bay_shapes", "bay_rules", "holiday_dates"):  # without node_vectors
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf_tiny}/{name}.parquet")
+    r = training.retrain_from_scratch(spark, str(tmp_path), str(tmp_path / "out")).first()
+    test = feature_rows(spark, sf_tiny).where("split = 'test'")
+    assert r.bays == tables.read_stays(spark, sf_tiny).where("bay_id IS NOT NULL").select("bay_id").distinct().count()
+    assert r.rows == test.count() == r.tp + r.fp + r.tn + r.fn and r.tp + r.fn == test.where("in_violation = 1").count()
+    assert r.rows_with_vector == test.where("bay_id IS NOT NULL").count()
+    assert r.mean_reward * r.rows >= max(10 * (r.tp + r.fn), r.fp + r.tn) - 1e-6
+    assert policy.load_policy(spark, str(tmp_path / "out" / "policy"))
