@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.operators import geo, graph, ingest, similarity, vectors
+from curbside.session import run_dir
 from curbside.sources import tables
 
 TARGET_BAY = 7734
@@ -123,3 +124,22 @@ def violations_against_similar_bays(spark: SparkSession, tables_dir: str, k: int
     stays = ingest.collapse_deliveries(tables.read_stays(spark, tables_dir)).where(F.col("in_violation").isNotNull())
     totals = stays.groupBy("bay_id").agg(F.count(F.lit(1)).alias("labelled"), F.count_if(F.col("in_violation") == 1).alias("violations"))
     return similarity.against_peers(totals, all_bays_nearest(spark, tables_dir, k, threshold))
+
+
+def add_missing_bay_vectors(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Store the vectors again with one for every bay that had none, so that searches and policies cover all bays.
+
+    The table has the form of the stored vectors and is named like them: ``out_path`` serves as the folder of later searches.
+    Stored rows stay as they are; new ones are numbered after them.
+    """
+    path = f"{out_path or run_dir(spark, 'all-vectors')}/{tables.VECTORS}.parquet"
+    stored = tables.read_vectors(spark, tables_dir).select("node_index", "node_type", "node_name", "emb")
+    old = vectors.embeddings_of_type(stored)
+    new = (vectors.missing_vectors(old, bay_attributes(spark, tables_dir))
+           .select(F.lit(vectors.BAY_NODE_TYPE).alias("node_type"), F.col("bay_id").cast("string").alias("node_name"), "emb"))
+    last = stored.agg(F.max("node_index")).first()[0]
+    ids = graph.dense_ids(new.select("node_type", "node_name"), offset=0 if last is None else last + 1)
+    tables.write_embeddings(stored.union(ids.join(new, ["node_type", "node_name"]).select(*stored.columns)), path)
+    is_new = F.when(F.col("known").isNull(), 1).otherwise(0).alias("is_new")
+    return (vectors.embeddings_of_type(tables.read_embeddings(spark, path))
+            .join(old.select("bay_id", F.lit(1).alias("known")), "bay_id", "left").select("bay_id", is_new, "emb"))

@@ -110,3 +110,29 @@ def test_several_targets_rank_independently(spark, sf_small):
     for t in ids:
         alone = ops.nearest_bays(vecs, t, 5, 0.0).collect()
         assert sorted(map(tuple, alone)) == sorted(tuple(r) for r in together if r.bay_id_1 == t)
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_missing_vectors_fit_the_stored_ones_and_are_added_once(spark, request, folder, tmp_path):
+    tables_dir = request.getfixturevalue(folder)
+    got = {r.bay_id: r for r in s.add_missing_bay_vectors(spark, tables_dir, str(tmp_path / "first")).collect()}
+    stored = {r.bay_id: r.emb for r in s.bay_vectors(spark, tables_dir).collect()}
+    places = s.bay_attributes(spark, tables_dir).where("bay_id IS NOT NULL").select("bay_id", "street_id").distinct().collect()
+    assert set(got) == set(stored) | {r.bay_id for r in places}
+    assert {b: r.emb for b, r in got.items() if not r.is_new} == stored
+    new = {b: np.array(r.emb) for b, r in got.items() if r.is_new}
+    assert new and all(len(v) == 32 and np.isfinite(v).all() and 0 < abs(v).max() <= 7 for v in new.values())
+    streets: dict = {}
+    for r in places:
+        streets.setdefault(r.bay_id, set()).update({r.street_id} - {None})
+    pairs: dict = {True: [], False: []}
+    for b, v in new.items():
+        for other, emb in stored.items():
+            if other in streets and any(emb):
+                w = np.array(emb)
+                pairs[bool(streets[b] & streets[other])].append(v @ w / np.linalg.norm(v) / np.linalg.norm(w))
+    assert np.mean(pairs[True]) > np.mean(pairs[False])
+    for name in ("parking_stays", "bay_shapes"):
+        (tmp_path / "first" / f"{name}.parquet").symlink_to(f"{tables_dir}/{name}.parquet")
+    again = s.add_missing_bay_vectors(spark, str(tmp_path / "first"), str(tmp_path / "second")).collect()
+    assert {r.bay_id: (r.is_new, r.emb) for r in again} == {b: (0, r.emb) for b, r in got.items()}
