@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.operators import geo, graph, ingest, similarity, vectors
+from curbside.plans.graph import stored_attributes
 from curbside.session import run_dir
 from curbside.sources import tables
 
@@ -135,8 +136,8 @@ def add_missing_bay_vectors(spark: SparkSession, tables_dir: str, out_path: str
     path = f"{out_path or run_dir(spark, 'all-vectors')}/{tables.VECTORS}.parquet"
     stored = tables.read_vectors(spark, tables_dir).select("node_index", "node_type", "node_name", "emb")
     old = vectors.embeddings_of_type(stored)
-    new = (vectors.missing_vectors(old, bay_attributes(spark, tables_dir))
-           .select(F.lit(vectors.BAY_NODE_TYPE).alias("node_type"), F.col("bay_id").cast("string").alias("node_name"), "emb"))
+    new = (vectors.missing_vectors(old, stored_attributes(spark, tables_dir))  # stored, so that stays are read once
+           .select(F.lit(vectors.BAY_NODE_TYPE).alias("node_type"), F.col("bay_id").cast("string").alias("node_name"), "emb").checkpoint())
     last = stored.agg(F.max("node_index")).first()[0]
     ids = graph.dense_ids(new.select("node_type", "node_name"), offset=0 if last is None else last + 1)
     tables.write_embeddings(stored.union(ids.join(new, ["node_type", "node_name"]).select(*stored.columns)), path)
