@@ -74,3 +74,14 @@ def test_dashboard_takes_its_parameters_from_the_command_line(spark, raw_dir, tm
     assert run("--start", "2031-01-01", "--end", "2031-01-31").count() == 0
     with pytest.raises(SystemExit):
         cli.main(["usage_dashboard", raw_dir, "--n", "many"])
+
+
+def test_raw_files_have_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_CSV_FILE", 500)
+    stays = spark.range(0, 1800, 1, 1).select(*[F.col("id").cast("string").cast(f.dataType).alias(f.name) if f.name in ("device_id", "sign")
+                                                else F.lit(None).cast(f.dataType).alias(f.name) for f in tables.SESSION_CSV_SCHEMA])
+    tables.write_sessions_csv(stays, f"{tmp_path}/stays")
+    tables.export_csv(stays.select("device_id"), f"{tmp_path}/devices")
+    for files in (tables.read_sessions_csv(spark, f"{tmp_path}/stays"), spark.read.csv(f"{tmp_path}/devices", header=True)):
+        assert files.count() == 1800
+        assert files.groupBy(F.input_file_name()).count().where("count > 500").isEmpty()
