@@ -77,3 +77,13 @@ def test_equals_a_count_of_every_second(spark):
     got = street_occupancy(spark.createDataFrame(rows, DDL), "2020-01-01 08:00:00", "2020-01-01 11:00:00").collect()
     assert {(r.street_id, r.hour): (r.bays, round(r.observed_hours * 60), round(r.occupied_hours * 60), r.peak_bays) for r in got} == want
     assert len(got) == len(want) and all(abs(r.occupancy - r.occupied_hours / r.observed_hours) < 1e-12 for r in got)
+
+
+def test_tasks_grow_with_the_stays(spark, monkeypatch):
+    rows = [(i % 4, i % 40, START + dt.timedelta(minutes=i), START + dt.timedelta(minutes=i + 50), i % 2) for i in range(1000)]
+    stays = spark.createDataFrame(rows, DDL)
+    whole = street_occupancy(stays, *occupancy.SPAN)
+    monkeypatch.setattr("curbside.operators.occupancy.STAYS_PER_TASK", 200)
+    spread = street_occupancy(stays, *occupancy.SPAN)
+    assert spread.rdd.getNumPartitions() == 5
+    assert sorted(map(repr, spread.collect())) == sorted(map(repr, whole.collect()))
