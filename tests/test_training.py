@@ -106,3 +106,12 @@ def test_seeded_steps_ignore_partitioning(spark, sf_small):
         a = sorted(map(repr, step(train).collect()))
         b = sorted(map(repr, step(train.repartition(5, "arrival_time")).collect()))
         assert a == b and a
+
+
+def test_training_rows_are_dealt_out_in_bounded_numbers(spark, monkeypatch):
+    monkeypatch.setattr(t, "ROWS_PER_TASK", 500)
+    known = {"split": F.lit("train"), "bay_id": F.col("id"), "arrival_time": F.timestamp_seconds("id")}
+    stored = spark.range(0, 2000, 1, 1).select(*[known.get(c, F.lit(None).cast("int")).alias(c) for c in fops.FEATURE_COLUMNS])
+    rows = t.observations(stored, spark.createDataFrame([(1, [0.5] * 32)], "bay_id long, emb array<float>"), "train")
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) <= 600
