@@ -46,23 +46,24 @@ def collapse_deliveries(raw: DataFrame) -> DataFrame:
                                            F.count(F.lit(1)).alias("deliveries"))
 
 
-def validate_and_collapse(raw: DataFrame) -> DataFrame:
+def validate_and_collapse(raw: DataFrame, *dealt_by: str) -> DataFrame:
     """One aggregation for both outputs: clean stays and quarantined copies.
 
     Good rows group per stay; bad rows group per exact copy (their delivery
     time is part of the key), so the quarantine keeps every bad row as
     (row, number of copies). A group of copies, however large, is merged
-    map-side before the shuffle.
+    map-side before the shuffle. Rows already dealt out to tasks by the columns
+    ``dealt_by``, which must be equal for all copies of a row, aren't shuffled again.
     """
     reason = bad_reason()
     copy_of = F.when(reason.isNull(), F.lit(None).cast("timestamp")).otherwise(F.col("received_at"))
     grouped = (raw.select(*STAY_COLUMNS, "received_at", reason.alias("reason"),
-                          copy_of.alias("_copy_of"))
-               .groupBy(*STAY_COLUMNS, "reason", "_copy_of")
+                          copy_of.alias("_copy_of"), *dealt_by)
+               .groupBy(*STAY_COLUMNS, "reason", "_copy_of", *dealt_by)
                .agg(F.min("received_at").alias("first_received_at"),
                     F.count(F.lit(1)).alias("deliveries")))
     status = F.when(F.col("reason").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
-    return grouped.withColumn("status", status).drop("_copy_of")
+    return grouped.withColumn("status", status).drop("_copy_of", *dealt_by)
 
 
 def combine_loads(loads: DataFrame) -> DataFrame:

@@ -15,27 +15,50 @@ wrote. A refresh that stopped anywhere is repeated with the same rows and name,
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside.functions.skew import hot_keys
 from curbside.operators import ingest
 from curbside.operators.features import FEATURE_COLUMNS, feature_table
 from curbside.operators.usage import daily_bay_usage
+from curbside.sources.tables import STAY_COLUMNS
 
 USAGE_DDL = "bay_id bigint, stays bigint, occupied bigint, violations bigint, day date"
 
 
-def _replace_days(df: DataFrame, path: str, *partitions: str) -> None:
+# A day with more raw rows than this is shared by several tasks, and stored in as many files.
+ROWS_PER_TASK = 200_000
+
+
+def _replace_partitions(df: DataFrame, path: str, *partitions: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+
+
+def _replace_days(df: DataFrame, path: str) -> None:
     # Rows of a day meet in one task, or in several if there are too many for one.
-    (df.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions).parquet(path))
+    _replace_partitions(df.hint("rebalance", "day"), path, "day")
+
+
+def deal_by_day(raw: DataFrame) -> DataFrame:
+    """Raw rows dealt out by ``_day`` and ``_part``: few tasks hold rows of a day, and one holds all copies of a stay.
+
+    So copies can be merged, and days written, after moving the rows once.
+    """
+    rows = raw.withColumn("_day", F.coalesce(F.to_date("arrival_time"), F.lit("1900-01-01").cast("date")))
+    large = F.broadcast(hot_keys(rows, "_day", ROWS_PER_TASK))  # at most one row for each ROWS_PER_TASK
+    part = F.pmod(F.xxhash64(*STAY_COLUMNS), F.coalesce("_fanout", F.lit(1)))
+    tasks = max(1, -(-rows.count() // ROWS_PER_TASK))
+    return rows.join(large, "_day", "left").withColumn("_part", part).drop("_fanout").repartition(tasks, "_day", "_part")
 
 
 def add_delivery(raw: DataFrame, store: str, delivery: str) -> None:
     """Validate raw rows and store them under the delivery's name, beside those of other deliveries."""
-    rows = ingest.validate_and_collapse(raw).withColumns({"day": F.to_date("arrival_time"), "delivery": F.lit(delivery)})
-    _replace_days(rows, f"{store}/stays", "status", "delivery", "day")
+    rows = ingest.validate_and_collapse(deal_by_day(raw), "_day", "_part")
+    rows = rows.withColumns({"day": F.to_date("arrival_time"), "delivery": F.lit(delivery)})
+    _replace_partitions(rows, f"{store}/stays", "status", "delivery", "day")
 
 
 def _stored(spark: SparkSession, store: str, like: DataFrame) -> DataFrame:
@@ -50,9 +73,19 @@ def days_of(stored: DataFrame, delivery: str) -> list[dt.date]:
 
 
 def clean_stays(stored: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
-    """One row per stay over all deliveries, of some days or all."""
+    """One row per stay over all deliveries, of some days or all.
+
+    Days that only one delivery has stays of are read as stored: they have one row per stay already.
+    """
     rows = stored.where(F.col("status") == ingest.CLEAN)
-    return ingest.combine_loads(rows if days is None else rows.where(F.col("day").isin(days)))
+    if days is not None:
+        rows = rows.where(F.col("day").isin(days))
+    found = Counter(r["day"] for r in rows.select("day", "delivery").distinct().collect())  # from the partitions' names
+    once = [day for day, deliveries in found.items() if deliveries == 1]
+    if not once:
+        return ingest.combine_loads(rows)
+    single = rows.where(F.col("day").isin(once)).select(*ingest.CLEAN_COLUMNS)
+    return single if len(once) == len(found) else single.unionByName(ingest.combine_loads(rows.where(~F.col("day").isin(once))))
 
 
 def refresh(raw: DataFrame, store: str, delivery: str, rules: DataFrame, holidays: DataFrame) -> None:
@@ -61,9 +94,9 @@ def refresh(raw: DataFrame, store: str, delivery: str, rules: DataFrame, holiday
     add_delivery(raw, store, delivery)
     stored = _stored(spark, store, raw)
     stays = clean_stays(stored, days_of(stored, delivery))
-    _replace_days(daily_bay_usage(stays), f"{store}/usage", "day")
+    _replace_days(daily_bay_usage(stays), f"{store}/usage")
     features = feature_table(stays, rules, holidays).withColumn("day", F.to_date("arrival_time"))
-    _replace_days(features, f"{store}/features", "day")
+    _replace_days(features, f"{store}/features")
 
 
 def read_usage(spark: SparkSession, store: str) -> DataFrame:

@@ -57,3 +57,18 @@ def test_a_refresh_reads_and_replaces_only_the_days_it_touches(spark, sf_tiny, t
     days = store.days_of(stored, "1")
     plan = store.clean_stays(stored, days)._jdf.queryExecution().executedPlan().toString()
     assert len(days) == 1 and "day#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_stays_of_one_delivery_are_not_shuffled_again(spark, sf_tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "ROWS_PER_TASK", 20)  # so days are shared by several tasks
+    raw = tables.read_stays(spark, sf_tiny).where(F.to_date("arrival_time").between("2020-03-04", "2020-03-06"))
+    twice = raw.union(raw)
+    store.add_delivery(twice, str(tmp_path), "0")
+    stored = store._stored(spark, str(tmp_path), raw)
+    stays = store.clean_stays(stored, store.days_of(stored, "0"))
+    assert "Exchange" not in stays._jdf.queryExecution().executedPlan().toString()
+    clean = ingest.collapse_deliveries(twice)
+    assert _rows(stays.select(clean.columns)) == _rows(clean)
+    merged = ingest.validate_and_collapse(store.deal_by_day(raw), "_day", "_part")
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_day" in plan and "hashpartitioning(device_id" not in plan
