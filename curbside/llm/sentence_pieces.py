@@ -13,8 +13,8 @@ A unit of over ``PART_CHARS`` characters, as in scripts without spaces, has a la
 fold goes through them in order and takes the nodes that a piece can still begin at into the next, so the path is that of
 the whole unit. It keeps each node's last piece instead of its path, which is then followed from the end.
 
-Texts are not shuffled. Each chunk of a few MB becomes its distinct units and a compressed sequence of
-their ranks. The units are dealt by hash into buckets, where each meets its path once, and the paths of a chunk come
+Texts are not shuffled. Each chunk of a few MB becomes its distinct units and a sequence of their ranks, both
+compressed. The units are dealt by hash into buckets, where each meets its path once, and the paths of a chunk come
 back to its sequence. The chunk is named by a hash of its content, so a repeated task names it alike; the documents must
 come in the same order each time they are read, as from a table, else encoding stops with an error.
 
@@ -170,6 +170,30 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<i4").reshape(-1)
 
 
+def packed_ranks(ranks: np.ndarray, n_units: int) -> bytes:
+    """Ranks, compressed. Units that occur once come last and in the order of the text, so a zero stands for each."""
+    once = np.bincount(ranks, minlength=n_units) == 1
+    return packed(np.where(once[ranks], 0, ranks + 1))
+
+
+def unpacked_ranks(data: bytes, n_units: int) -> np.ndarray:
+    ranks = unpacked(data) - 1
+    once = np.flatnonzero(ranks < 0)
+    ranks[once] = np.arange(n_units - len(once), n_units)
+    return ranks
+
+
+def packed_units(lists: pa.ListArray) -> pa.Array:
+    """Each list of units, compressed; between them stands a byte that no UTF-8 text holds."""
+    joined = pc.binary_join(lists.cast(pa.list_(pa.binary())), b"\xff")
+    return pa.array([zstandard.compress(units.as_buffer()) for units in joined], pa.binary())
+
+
+def unpacked_units(data: pa.Array) -> pa.ListArray:
+    joined = pa.array([zstandard.decompress(units.as_buffer()) for units in data], pa.binary())
+    return pc.split_pattern(joined, pattern=b"\xff").cast(pa.list_(pa.string()))
+
+
 def lattices(texts: DataFrame, pieces: Pieces, *keys: str) -> DataFrame:
     """The keys, of which the last is a text, with the edges of its lattice by their end."""
     table = F.broadcast(texts.sparkSession.createDataFrame(pieces.rows, "piece string, piece_id int, score double"))
@@ -277,26 +301,26 @@ def encode(documents: DataFrame, model_path: str, id_col: str = "doc_id", text_c
             units = pa.ListArray.from_arrays(pa.array(np.append(starts, len(order)).astype(np.int32)),
                                              chunk.units.take(pa.array(order)).cast(pa.string()))
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array([chunk.name] * len(found), pa.int64()),
-                                              units], names=["bucket", "chunk", "units"])
+                                              packed_units(units)], names=["bucket", "chunk", "units"])
 
     def sequences_of(batches):
         for chunk in chunks(batches, pieces, n_buckets):
             yield pa.RecordBatch.from_pylist([{
                 "chunk": chunk.name, "doc_ids": chunk.ids.to_pylist(), "sizes": packed(chunk.sizes),
-                "ranks": packed(chunk.ranks), "buckets": packed(chunk.buckets)}], schema=pa.schema([
+                "ranks": packed_ranks(chunk.ranks, len(chunk.units)), "buckets": packed(chunk.buckets)}], schema=pa.schema([
                     ("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.binary()),
                     ("ranks", pa.binary()), ("buckets", pa.binary())]))
 
     def distinct_of(batches):
         for batch in batches:
-            units, rows = batch.column("units").flatten(), pc.list_parent_indices(batch.column("units"))
-            both = pa.table({"bucket": batch.column("bucket").take(rows), "unit": units})
+            lists = unpacked_units(batch.column("units"))
+            both = pa.table({"bucket": batch.column("bucket").take(pc.list_parent_indices(lists)), "unit": lists.flatten()})
             yield from both.group_by(["bucket", "unit"]).aggregate([]).to_batches()
 
     def look_up(key, held: pa.Table, found: pa.Table) -> pa.Table:
         flat, starts, sizes = spell_out(found["path"].combine_chunks(), pieces)
         known = found["unit"].combine_chunks()
-        lists = held["units"].combine_chunks()
+        lists = unpacked_units(held["units"])
         picks = pc.index_in(lists.flatten(), value_set=known).to_numpy(zero_copy_only=False).astype(np.int64)
         ends = np.cumsum(pc.list_value_length(lists).to_numpy())
         own = np.split(picks, ends[:-1])
@@ -317,7 +341,7 @@ def encode(documents: DataFrame, model_path: str, id_col: str = "doc_id", text_c
                 raise ValueError("the documents came in another order when read again; encode a stored table")
             sizes, starts = np.empty_like(path_sizes), np.empty_like(path_sizes)
             sizes[order], starts[order] = path_sizes, np.cumsum(path_sizes) - path_sizes
-            ranks = unpacked(row["ranks"])
+            ranks = unpacked_ranks(row["ranks"], len(order))
             before = np.concatenate([[0], np.cumsum(sizes[ranks])])
             ends = before[np.concatenate([[0], np.cumsum(unpacked(row["sizes"]))])]
             ids = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)),
@@ -327,7 +351,7 @@ def encode(documents: DataFrame, model_path: str, id_col: str = "doc_id", text_c
         return pa.concat_tables(out) if out else pa.table({"id": pa.array([], pa.int64()),
                                                            "ids": pa.array([], pa.list_(pa.int32()))})
 
-    held = rows.mapInArrow(units_of, "bucket int, chunk bigint, units array<string>").repartition(n_buckets, "bucket")
+    held = rows.mapInArrow(units_of, "bucket int, chunk bigint, units binary").repartition(n_buckets, "bucket")
     # All columns go in, so that both uses share one shuffle.
     distinct = held.mapInArrow(distinct_of, "bucket int, unit string").repartition(n_buckets, "bucket").distinct()
     paths = held.groupBy("bucket").cogroup(segment(distinct, pieces).groupBy("bucket")).applyInArrow(

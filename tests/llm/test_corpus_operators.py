@@ -161,6 +161,21 @@ def test_pieces_equal_the_unigram_lattice_and_decode_to_the_text(spark, docs, te
     assert ids[13] == library.encode(texts[13]) and ids[8] == library.encode(texts[8])
 
 
+def test_encoding_shuffles_a_third_of_the_text(spark):
+    made_up = ["".join(random.choices(WORDS, k=2)) for _ in range(60_000)]
+    rows = [(i, " ".join(random.choices(made_up, k=400))) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(2).localCheckpoint()
+
+    def stored() -> int:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum(files.apply(i).length() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_"))
+
+    before = stored()
+    encoded = sentence_pieces.encode(docs, sentence_pieces.model_file())
+    assert encoded.where("size(ids) > 0").count() == len(rows)
+    assert 0 < stored() - before < 0.35 * sum(len(t) for _, t in rows)
+
+
 def test_long_units_have_the_path_of_the_whole(spark):
     pieces = sentence_pieces.load_pieces(sentence_pieces.model_file())
     score = {piece: (s, i) for piece, i, s in pieces.rows}
