@@ -26,6 +26,17 @@ def test_a_stored_policy_acts_as_before_without_a_fit(spark, sf_tiny, tmp_path,
         policy.load_policy(spark, path)
 
 
+def test_rows_stored_with_vectors_train_and_score_as_lists_do(spark, tmp_path):
+    rows = spark.createDataFrame([(i, i % 3 // 2, [i % 3 / 2, None if i % 5 == 0 else i / 60]) for i in range(60)],
+                                 "id int, label int, features array<double>").coalesce(1)
+    policy.with_vectors(rows).drop("features").write.parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    models = [policy.train_policy(r) for r in (rows, stored)]
+    assert models[0].coefficients == models[1].coefficients
+    actions = [policy.predict_actions(m, r).select("id", "action").orderBy("id").collect() for m, r in zip(models, (rows, stored))]
+    assert actions[0] == actions[1] and {r.action for r in actions[0]} == {0, 1}
+
+
 def test_backtest_counts_and_beats_the_constant_policies(spark, sf_small):
     got = {str(r.month): r for r in training.policy_backtest(spark, sf_small, "2020-02,2020-05,2021-01").collect()}
     rows = feature_rows(spark, sf_small)
