@@ -57,6 +57,39 @@ def test_time_is_cut_where_restrictions_begin_and_end(spark, sf_tiny):
     assert got == {"loading": (1, 3.0, 1.0), "2p meter": (1, 14.5, 0.5), None: (1, 3.5, 1.5)}
 
 
+def test_stays_are_read_and_moved_once_to_meet_their_restrictions(spark, sf_tiny, monkeypatch):
+    monkeypatch.setattr("curbside.operators.occupancy.STAYS_PER_TASK", 500)
+    plan = occupancy.parked_hours_by_rule(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert sum("FileScan" in line and "arrival_time" in line for line in plan) == 1
+    assert sum("Exchange" in line and "hour#" in line for line in plan) == 1
+
+
+def test_each_moment_of_a_bay_counts_once_under_its_restriction(spark, sf_tiny):
+    draw, rows = random.Random(3), []
+    for _ in range(300):  # made-up stays; many overlap, touch, repeat, last over midnight or lack a value
+        a = draw.randrange(-12 * 60, 4 * 24 * 60, 30)
+        b = a + draw.choice([0, -30, 30, 60, 300, 1980])
+        rows += [(draw.choice([7, 8, None]), draw.choice([1, 2, None]), draw.choice([START + dt.timedelta(minutes=a)] * 9 + [None]),
+                  START + dt.timedelta(minutes=b), draw.choice([0, 1, 1, None, 2]))] * draw.choice([1, 1, 3])
+    empty = tables.read_rules(spark, sf_tiny).schema
+    record = {"bay_id": 1, "device_id": 1, "type_desc1": "Meter", "from_day1": 0, "to_day1": 6, "start_time1": "08:00:00", "end_time1": "18:00:00"}
+    rules = spark.createDataFrame([tuple(record.get(f.name) for f in empty)], empty)
+    want: dict = {}
+    first, last = START, START + dt.timedelta(days=3)
+    for _, bay, a, b, present in rows:
+        if bay is not None and a is not None and present in (0, 1):
+            at = max(a, first)
+            while at < min(b, last):  # all times are whole half hours
+                kind = "meter" if bay == 1 and 8 <= at.hour < 18 else None
+                want.setdefault(kind, {}).setdefault((bay, at), set()).add(present)
+                at += dt.timedelta(minutes=30)
+    stays, holidays = spark.createDataFrame(rows, DDL), spark.createDataFrame([], "holiday date")
+    got = occupancy_by_rule(stays, rules, holidays, str(first), str(last)).collect()
+    assert {r.rule_type: (r.bays, r.observed_hours, r.parked_hours) for r in got} == {
+        kind: (len({bay for bay, _ in at}), len(at) / 2, sum(1 in p for p in at.values()) / 2) for kind, at in want.items()}
+    assert occupancy_by_rule(stays.limit(0), rules, holidays, str(first), str(last)).collect() == []
+
+
 def test_equals_a_count_of_every_second(spark):
     draw, rows = random.Random(8), []
     for _ in range(400):  # made-up stays; many overlap, touch or repeat
