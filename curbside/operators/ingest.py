@@ -24,6 +24,8 @@ from curbside.sources.tables import STAY_COLUMNS
 
 CLEAN_COLUMNS = STAY_COLUMNS + ["first_received_at", "deliveries"]
 CLEAN, QUARANTINE, PUBLISHED = "clean", "quarantine", "published"
+# Stays are wide and mostly differ, so a task that merges copies holds nearly all of its rows at once: under 100 MB of them.
+ROWS_PER_TASK = 125_000
 
 
 def bad_reason() -> Column:
@@ -66,6 +68,15 @@ def validate_and_collapse(raw: DataFrame, *dealt_by: str) -> DataFrame:
     return grouped.withColumn("status", status).drop("_copy_of", *dealt_by)
 
 
+def deal_out(rows: DataFrame) -> DataFrame:
+    """Rows dealt out to tasks that get about as many each, however many there are, and all copies of a stay in one of them.
+
+    Copies are then merged without moving rows again. Merging them before rows move would hold a whole file split in a task.
+    """
+    tasks = max(1, -(-rows.count() // ROWS_PER_TASK))
+    return rows.repartition(tasks, *STAY_COLUMNS)
+
+
 def combine_loads(loads: DataFrame) -> DataFrame:
     """One row per stay from partial aggregates of any number of loads."""
     return loads.groupBy(*STAY_COLUMNS).agg(F.min("first_received_at").alias("first_received_at"),
@@ -124,10 +135,10 @@ def read_clean_stays(spark: SparkSession, path: str, single_load: bool = False)
     ``single_load`` says the dataset holds exactly one load, which is already
     one row per stay, so no combining aggregation is needed.
     """
-    loads = latest_build(spark, path).where(F.col("status") == CLEAN)
+    loads = latest_build(spark, path).where(F.col("status") == CLEAN).select(*CLEAN_COLUMNS)
     if single_load:
-        return loads.select(*CLEAN_COLUMNS)
-    return combine_loads(loads).select(*CLEAN_COLUMNS)
+        return loads
+    return combine_loads(deal_out(loads)).select(*CLEAN_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:

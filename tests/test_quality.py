@@ -68,6 +68,29 @@ def test_merge_equals_single_ingest_whatever_the_cutoff(spark, sf_tiny, cutoff):
     assert sorted(map(repr, merged)) == sorted(map(repr, whole))
 
 
+def test_loads_are_combined_by_as_many_tasks_as_their_stays_need(spark, sf_tiny, monkeypatch):
+    base = run_dir(spark, "test-tasks")
+    whole = rows_of_spark(q.merge_late_stays(spark, sf_tiny, out_path=base))
+    stored = ingest.latest_build(spark, base).where("status = 'clean'").count()
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 300)
+    spread = ingest.read_clean_stays(spark, base)
+    assert spread.rdd.getNumPartitions() == -(-stored // 300)
+    assert sorted(map(repr, rows_of_spark(spread))) == sorted(map(repr, whole))
+
+
+def test_copies_in_several_loads_are_one_stay_also_without_some_values(spark, sf_tiny):
+    import datetime as dt
+    t = dt.datetime.fromisoformat
+    # made-up deliveries: a stay that lacks most values comes four times in three loads, another one once
+    stay = {"device_id": 1, "arrival_time": t("2020-01-01 08:00:00"), "departure_time": t("2020-01-01 09:00:00"), "bay_id": 5}
+    schema, base = tables.read_stays(spark, sf_tiny).schema, run_dir(spark, "test-copies")
+    for load, received in {"a": ["2020-01-03", "2020-01-02"], "b": ["2020-01-01"], "c": ["2020-01-04"], "d": []}.items():
+        rows = [stay | {"received_at": t(day)} for day in received] + [stay | {"sign": "", "received_at": t("2020-01-05")}] * (load == "c")
+        ingest.ingest_load(spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema), base, load)
+    got = ingest.read_clean_stays(spark, base).select("bay_id", "sign", "first_received_at", "deliveries").collect()
+    assert sorted(map(tuple, got), key=repr) == [(5, "", t("2020-01-05"), 1), (5, None, t("2020-01-01"), 4)]
+
+
 def test_compacted_stays_equal_the_many_load_table(spark, odd_dir):
     base = run_dir(spark, "test-compact")
     merged = q.merge_late_stays(spark, odd_dir, out_path=base)
